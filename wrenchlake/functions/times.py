@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wrenchlake.functions.text import full_match
+
 # Exactly yyyy-MM-dd HH:mm.
 STRICT_MINUTE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})$"
 # year-month-day with an optional ' H:mm' or ' H:mm:ss' part.
@@ -26,7 +28,7 @@ def _int(part: Column) -> Column:
 
 def parse_strict_minute(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm`` naming a real minute, else null."""
-    ok = text.rlike(STRICT_MINUTE)
+    ok = full_match(text, STRICT_MINUTE)
     parts = [_int(_part(text, STRICT_MINUTE, i)) for i in range(1, 6)]
     return F.when(ok, F.try_make_timestamp_ntz(*parts, F.lit(0)))
 
@@ -34,7 +36,7 @@ def parse_strict_minute(text: Column) -> Column:
 def parse_lenient(text: Column) -> Column:
     """Slashes read as dashes, outer spaces ignored, time optional (midnight)."""
     clean = F.trim(F.regexp_replace(text, "/", "-"))
-    ok = clean.rlike(LENIENT_TIME)
+    ok = full_match(clean, LENIENT_TIME)
     year, month, day, hour, minute, second = (
         _part(clean, LENIENT_TIME, i) for i in range(1, 7))
     return F.when(ok, F.try_make_timestamp_ntz(

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wrenchlake.functions.text import full_match
 from wrenchlake.functions.labels import EMPLOYEE_LABEL, NEVER_LOGGED_IN, USER_LABEL
 from wrenchlake.sources.tables import ACCOUNTS
 
@@ -85,8 +86,8 @@ def registration_outcomes(signups: DataFrame, accounts: DataFrame) -> DataFrame:
     key = F.struct("submitted_at", "signup_id")
     fields_ok = ~(_blank(F.col("username")) | _blank(F.col("role")) | _blank(F.col("real_name"))
                   | _blank(F.col("phone")) | _blank(F.col("email")))
-    phone_ok = F.col("phone").rlike(PHONE_PATTERN)
-    email_ok = F.col("email").rlike(EMAIL_PATTERN)
+    phone_ok = full_match(F.col("phone"), PHONE_PATTERN)
+    email_ok = full_match(F.col("email"), EMAIL_PATTERN)
     role_ok = F.col("role").isin(ROLES)
     taken = accounts.select("username").distinct().withColumn("_exists", F.lit(True))
     checked = (signups.join(taken, "username", "left")
@@ -104,8 +105,8 @@ def registration_outcomes(signups: DataFrame, accounts: DataFrame) -> DataFrame:
                .when(~role_ok, "bad_role")
                .otherwise("accepted"))
     return (checked.join(winners, "username", "left")
-            .select("signup_id", "username", outcome.alias("outcome"), *[
-                c for c in ["role", "real_name", "phone", "email", "submitted_at"]]))
+            .select("signup_id", "username", outcome.alias("outcome"),
+                    "role", "real_name", "phone", "email", "submitted_at"))
 
 
 def account_registration(signups: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -113,6 +114,26 @@ def account_registration(signups: DataFrame, accounts: DataFrame) -> DataFrame:
     return registration_outcomes(signups, accounts).select("signup_id", "username", "outcome")
 
 
+ACCOUNT_REGISTRATION_SQL = r"""
+WITH s AS (
+  SELECT *, (username IS NULL OR username = '' OR role IS NULL OR role = '' OR real_name IS NULL
+             OR real_name = '' OR phone IS NULL OR phone = '' OR email IS NULL OR email = '') AS miss,
+         coalesce(regexp_full_match(phone, '1[3-9][0-9]{9}'), false) AS ph,
+         coalesce(regexp_full_match(email, '[^\s@]+@[^\s@]+\.[^\s@]+'), false) AS em,
+         username IN (SELECT username FROM user_accounts WHERE username IS NOT NULL) AS ex
+  FROM account_signups),
+w AS (SELECT username, submitted_at AS ws, signup_id AS wi FROM (
+        SELECT *, row_number() OVER (PARTITION BY username ORDER BY submitted_at, signup_id) AS rn
+        FROM s WHERE NOT miss AND ph AND em AND NOT ex AND role IN ('employee', 'user')) WHERE rn = 1)
+SELECT s.signup_id, s.username,
+  CASE WHEN miss THEN 'missing_field' WHEN NOT ph THEN 'bad_phone' WHEN NOT em THEN 'bad_email'
+       WHEN ex THEN 'username_taken'
+       WHEN w.username IS NOT NULL AND (w.ws < s.submitted_at OR (w.ws = s.submitted_at AND w.wi < s.signup_id))
+         THEN 'username_taken'
+       WHEN s.role NOT IN ('employee', 'user') THEN 'bad_role' ELSE 'accepted' END AS outcome
+FROM s LEFT JOIN w ON s.username = w.username"""
+
+
 def accepted_accounts(outcomes: DataFrame) -> DataFrame:
     """Accepted signups as new account rows (no password, never logged in)."""
     return (outcomes.where(F.col("outcome") == "accepted")

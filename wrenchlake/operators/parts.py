@@ -67,17 +67,22 @@ def price_parts(parts_requests: DataFrame, rules: DataFrame, prices: DataFrame)
         "car_model", "part_name", "estimated_cost")
 
 
-PRICE_PARTS_SQL = """
-SELECT m.car_model, p.part_name,
-       round(coalesce(pp.base_cost::DOUBLE, 100.0) *
-             CASE WHEN m.car_model IS NULL OR m.car_model = '' THEN 1.0
-                  WHEN contains(m.car_model, '宝马') OR contains(m.car_model, '奔驰') OR contains(m.car_model, '奥迪')
-                    OR contains(m.car_model, '保时捷') OR contains(m.car_model, '路虎') THEN 1.5
-                  WHEN contains(m.car_model, '大众') OR contains(m.car_model, '丰田') OR contains(m.car_model, '本田') THEN 1.0
-                  ELSE 0.8 END, 2) AS estimated_cost
+def _factor_sql(model: str) -> str:
+    premium = " OR ".join(f"contains({model}, '{b}')" for b in PREMIUM_BRANDS)
+    mainstream = " OR ".join(f"contains({model}, '{b}')" for b in MAINSTREAM_BRANDS)
+    return (f"CASE WHEN {model} IS NULL OR {model} = '' THEN 1.0 WHEN {premium} THEN 1.5 "
+            f"WHEN {mainstream} THEN 1.0 ELSE 0.8 END")
+
+
+def _price_sql(model: str, part: str) -> str:
+    return (f"round(coalesce((SELECT base_cost::DOUBLE FROM part_prices pp WHERE pp.part_name = {part}), 100.0)"
+            f" * {_factor_sql(model)}, 2)")
+
+
+PRICE_PARTS_SQL = f"""
+SELECT m.car_model, p.part_name, {_price_sql('m.car_model', 'p.part_name')} AS estimated_cost
 FROM (SELECT DISTINCT car_model FROM parts_requests) m
-CROSS JOIN (SELECT DISTINCT part_name FROM part_rules) p
-LEFT JOIN part_prices pp ON pp.part_name = p.part_name"""
+CROSS JOIN (SELECT DISTINCT part_name FROM part_rules) p"""
 
 
 def _system_lists(rules: DataFrame, top: int = 3) -> DataFrame:
@@ -169,3 +174,57 @@ def parts_recommendations(by_code: DataFrame, by_item: DataFrame, k: int = 8) ->
                     "confidence", "estimated_cost", "total_recommendations",
                     F.coalesce(half_up(F.col("_top3"), 2), F.lit(0.0))
                     .alias("recommendation_confidence")))
+
+
+# Reference SQL (DuckDB) for the rule-based parts lists.
+PARTS_BY_CODE_SQL = f"""
+WITH q AS (SELECT * FROM parts_requests WHERE fault_code IS NOT NULL AND fault_code <> ''),
+ex AS (SELECT q.request_id, q.car_model, r.part_name, 1 AS src, r.ord AS w, 0.9 AS confidence,
+              '精确匹配' AS match_type
+       FROM q JOIN part_rules r ON r.kind = 'code' AND r.pattern = q.fault_code),
+cr AS (SELECT substr(pattern, 1, 1) AS letter, part_name, pattern, ord,
+              row_number() OVER (PARTITION BY substr(pattern, 1, 1), part_name ORDER BY pattern, ord) AS k
+       FROM part_rules WHERE kind = 'code' AND pattern IS NOT NULL AND substr(pattern, 1, 1) IN ('P', 'C', 'B')),
+sl AS (SELECT letter, part_name, row_number() OVER (PARTITION BY letter ORDER BY pattern, ord) AS pos
+       FROM cr WHERE k = 1),
+sy AS (SELECT q.request_id, q.car_model, sl.part_name, 2 AS src, sl.pos AS w, 0.7 AS confidence,
+              '系统匹配' AS match_type
+       FROM q JOIN sl ON sl.letter = substr(q.fault_code, 1, 1) AND sl.pos <= 3
+       WHERE NOT EXISTS (SELECT 1 FROM ex WHERE ex.request_id = q.request_id AND ex.part_name = sl.part_name)),
+ge AS (SELECT q.request_id, q.car_model, r.part_name, 3 AS src, r.ord AS w, 0.5 AS confidence,
+              '通用推荐' AS match_type
+       FROM parts_requests q JOIN part_rules r ON r.kind = 'generic' AND r.ord IN (1, 2)
+       WHERE NOT EXISTS (SELECT 1 FROM ex WHERE ex.request_id = q.request_id AND ex.part_name = r.part_name)
+         AND NOT EXISTS (SELECT 1 FROM sy WHERE sy.request_id = q.request_id AND sy.part_name = r.part_name)),
+al AS (SELECT * FROM ex UNION ALL SELECT * FROM sy UNION ALL SELECT * FROM ge),
+rk AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY confidence DESC, src, w) AS position FROM al)
+SELECT request_id, position::INTEGER AS position, part_name, match_type, confidence::DOUBLE AS confidence,
+       {_price_sql('rk.car_model', 'rk.part_name')} AS estimated_cost
+FROM rk WHERE position <= 5"""
+
+PARTS_BY_ITEM_SQL = f"""
+WITH q AS (SELECT * FROM parts_requests WHERE maintenance_item IS NOT NULL AND maintenance_item <> ''),
+h AS (SELECT q.request_id, q.car_model, r.kind, r.part_name, r.ord
+      FROM q JOIN part_rules r ON r.kind IN ('phrase', 'keyword') AND r.pattern IS NOT NULL
+                             AND contains(q.maintenance_item, r.pattern)),
+ph AS (SELECT request_id, car_model, part_name, 1 AS src, ord AS w, 0.8 AS confidence,
+              '维修项目匹配' AS match_type FROM h WHERE kind = 'phrase'),
+kw AS (SELECT request_id, car_model, part_name, 2 AS src, ord AS w, 0.6 AS confidence, '关键词匹配' AS match_type
+       FROM (SELECT *, row_number() OVER (PARTITION BY request_id, part_name ORDER BY ord) AS k
+             FROM h WHERE kind = 'keyword') x
+       WHERE k = 1 AND NOT EXISTS (SELECT 1 FROM ph WHERE ph.request_id = x.request_id AND ph.part_name = x.part_name)),
+al AS (SELECT * FROM ph UNION ALL SELECT * FROM kw),
+rk AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY confidence DESC, src, w) AS position FROM al)
+SELECT request_id, position::INTEGER AS position, part_name, match_type, confidence::DOUBLE AS confidence,
+       {_price_sql('rk.car_model', 'rk.part_name')} AS estimated_cost
+FROM rk WHERE position <= 5"""
+
+PARTS_RECOMMENDATIONS_SQL = f"""
+WITH m AS (SELECT *, 1 AS src FROM ({PARTS_BY_CODE_SQL}) UNION ALL SELECT *, 2 FROM ({PARTS_BY_ITEM_SQL})),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id, part_name ORDER BY src, position) AS f
+                     FROM m) WHERE f = 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY confidence DESC, src, position) AS rank FROM k),
+t AS (SELECT request_id, count(*) AS total, avg(confidence) FILTER (WHERE rank <= 3) AS c3 FROM r GROUP BY 1)
+SELECT r.request_id, r.rank::INTEGER AS rank, r.part_name, r.match_type, r.confidence, r.estimated_cost,
+       t.total::BIGINT AS total_recommendations, coalesce(round(t.c3, 2), 0.0)::DOUBLE AS recommendation_confidence
+FROM r JOIN t ON r.request_id = t.request_id WHERE r.rank <= 8"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from wrenchlake.functions.numbers import half_up, mean_of_sum
 from wrenchlake.functions.times import epoch_seconds
 from wrenchlake.operators.matching import (
-    match_services, similar_faults, strict_else_symptom_faults)
+    MATCH_STRICT_FAULTS_SQL, MATCH_SYMPTOM_FAULTS_SQL, SIMILAR_FAULTS_SQL, match_services,
+    similar_faults, strict_else_symptom_faults)
 
 # The fixed answer for a request that cannot be matched (missing model,
 # mileage or symptom): a diagnosis check.
@@ -257,3 +258,79 @@ def repair_recommendations_full(requests: DataFrame, faults: DataFrame, repairs:
                          F.col("part_cost").alias("estimated_cost"), "success_rate")).alias("parts"),
         "confidence_score")
     return answered.unionByName(fallback)
+
+
+# Reference SQL (DuckDB) for the recommender queries.
+SOLUTION_STATS_SQL = f"""
+WITH sim AS ({SIMILAR_FAULTS_SQL}), ids AS (SELECT DISTINCT request_id, fault_id FROM sim)
+SELECT i.request_id, r.maintenance_item, r.replaced_parts, count(*) AS solution_count,
+       avg(r.maintenance_cost::DOUBLE) AS avg_cost, min(r.maintenance_cost)::DOUBLE AS min_cost,
+       max(r.maintenance_cost)::DOUBLE AS max_cost, min(r.maintenance_time) AS first_occurrence
+FROM ids i JOIN repair_records r ON r.fault_id = i.fault_id
+WHERE r.maintenance_item IS NOT NULL AND r.replaced_parts IS NOT NULL GROUP BY 1, 2, 3"""
+
+RANK_SOLUTIONS_SQL = f"""
+WITH s AS ({SOLUTION_STATS_SQL}),
+sc AS (SELECT *, 40 * least(solution_count / 10.0, 1.0)
+                 + 30 * coalesce(greatest(0.0, 1.0 - avg_cost / 2000.0), 0.0) + 30 AS comprehensive_score FROM s)
+SELECT request_id, rank::INTEGER AS rank, maintenance_item, replaced_parts, solution_count, avg_cost,
+       comprehensive_score
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+                                   ORDER BY comprehensive_score DESC, maintenance_item, replaced_parts) AS rank
+      FROM sc) WHERE rank <= 5"""
+
+SUGGEST_SERVICES_SQL = """
+WITH m AS (SELECT q.request_id, s.maintenance_id, s.maintenance_item, s.maintenance_time
+           FROM repair_requests q JOIN service_records s
+             ON q.car_model = s.car_model AND abs(s.mileage - q.mileage) < 5000),
+n AS (SELECT request_id, count(*) AS c FROM m GROUP BY 1),
+o AS (SELECT request_id, maintenance_item,
+             row_number() OVER (PARTITION BY request_id ORDER BY maintenance_time NULLS LAST, maintenance_id) AS rn
+      FROM m WHERE maintenance_item IS NOT NULL),
+it AS (SELECT request_id, list(maintenance_item ORDER BY r) AS items
+       FROM (SELECT request_id, maintenance_item, min(rn) AS r FROM o GROUP BY 1, 2) GROUP BY 1)
+SELECT q.request_id, coalesce(n.c, 0)::BIGINT AS service_count,
+  CASE WHEN coalesce(n.c, 0) > 0 THEN coalesce(it.items[1:3], []) ELSE ['机油更换', '机滤更换'] END AS suggested_items,
+  CASE WHEN coalesce(n.c, 0) > 0 THEN 300.0 ELSE 200.0 END::DOUBLE AS estimated_cost,
+  CASE WHEN coalesce(n.c, 0) > 0 THEN least(n.c / 5.0, 1.0) ELSE 0.3 END::DOUBLE AS confidence
+FROM repair_requests q LEFT JOIN n ON n.request_id = q.request_id LEFT JOIN it ON it.request_id = q.request_id"""
+
+RECOMMENDATION_CONFIDENCE_SQL = f"""
+WITH sim AS ({SIMILAR_FAULTS_SQL}), rk AS ({RANK_SOLUTIONS_SQL}),
+n AS (SELECT request_id, count(DISTINCT fault_id) AS c FROM sim GROUP BY 1),
+r AS (SELECT request_id, count(*) AS c FROM rk GROUP BY 1)
+SELECT q.request_id, coalesce(n.c, 0)::BIGINT AS matched_faults, coalesce(r.c, 0)::BIGINT AS kept_solutions,
+  CASE WHEN coalesce(n.c, 0) = 0 THEN 0.3
+       ELSE round(0.6 * least(n.c / 10.0, 1.0) + 0.4 * least(coalesce(r.c, 0) / 3.0, 1.0), 2) END::DOUBLE
+       AS confidence_score
+FROM repair_requests q LEFT JOIN n ON n.request_id = q.request_id LEFT JOIN r ON r.request_id = q.request_id"""
+
+PARTS_FROM_HISTORY_SQL = f"""
+WITH rk AS ({RANK_SOLUTIONS_SQL}), t AS (SELECT * FROM rk WHERE rank <= 3),
+k AS (SELECT * FROM t WHERE replaced_parts <> '' AND replaced_parts <> '诊断设备'),
+e AS (SELECT DISTINCT request_id FROM t WHERE request_id NOT IN (SELECT request_id FROM k))
+SELECT request_id, rank::INTEGER AS position, replaced_parts AS part_name, maintenance_item,
+       avg_cost AS estimated_cost, least(solution_count / 5.0, 1.0)::DOUBLE AS success_rate FROM k
+UNION ALL SELECT request_id, 1, '原厂火花塞', '发动机系统维护', 150.0, 0.8 FROM e
+UNION ALL SELECT request_id, 2, '刹车片', '制动系统检查', 280.0, 0.7 FROM e"""
+
+FALLBACK_RECOMMENDATIONS_SQL = f"""
+SELECT request_id, '专业诊断检查' AS maintenance_item, '诊断设备' AS replaced_parts, 0::BIGINT AS solution_count,
+       100.0::DOUBLE AS avg_cost, 60.0::DOUBLE AS comprehensive_score, ['全面检查'] AS suggested_items,
+       150.0::DOUBLE AS service_cost, 0.3::DOUBLE AS service_confidence, '通用诊断工具' AS part_name,
+       '故障诊断' AS part_item, 0.0::DOUBLE AS part_cost, 0.5::DOUBLE AS success_rate,
+       0.3::DOUBLE AS confidence_score
+FROM ({VALIDATE_REQUESTS_SQL}) WHERE NOT is_valid"""
+
+REPAIR_RECOMMENDATIONS_BASIC_SQL = f"""
+WITH t1 AS ({MATCH_STRICT_FAULTS_SQL}), t3 AS ({MATCH_SYMPTOM_FAULTS_SQL}),
+m AS (SELECT request_id, 1 AS tier, fault_id FROM t1
+      UNION ALL SELECT request_id, 3, fault_id FROM t3 WHERE request_id NOT IN (SELECT request_id FROM t1)),
+s AS (SELECT m.request_id, m.tier, r.maintenance_item, r.replaced_parts, count(*) AS solution_count,
+             avg(r.maintenance_cost::DOUBLE) AS avg_cost, avg(epoch_us(r.maintenance_time) / 1e6) AS avg_time
+      FROM m JOIN repair_records r ON r.fault_id = m.fault_id GROUP BY 1, 2, 3, 4)
+SELECT request_id, tier::INTEGER AS tier, rank::INTEGER AS rank, maintenance_item, replaced_parts,
+       solution_count, avg_cost, avg_time
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY solution_count DESC,
+                                   maintenance_item ASC NULLS LAST, replaced_parts ASC NULLS LAST) AS rank FROM s)
+WHERE rank <= 5"""

@@ -130,3 +130,49 @@ def _committed_batches(spark: SparkSession, commit_log: str):
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
+
+
+# Reference SQL (DuckDB) for the rows each load returns.
+INGEST_FAULT_RECORDS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM fault_records),
+single AS (SELECT fault_id FROM v GROUP BY 1 HAVING count(*) = 1)
+SELECT v.* FROM v JOIN single ON v.fault_id = single.fault_id WHERE v.fault_time IS NOT NULL"""
+
+INGEST_REPAIR_RECORDS_SQL = "SELECT DISTINCT * FROM repair_records"
+
+INGEST_SERVICE_RECORDS_SQL = "SELECT * FROM service_records"
+
+LOAD_WORKSHOP_SNAPSHOT_SQL = """
+SELECT 'faults' AS table_name, count(*) AS rows_loaded FROM fault_records
+UNION ALL SELECT 'repairs', count(*) FROM repair_records
+UNION ALL SELECT 'services', count(*) FROM service_records"""
+
+SETUP_WORKSHOP_CATALOG_SQL = """
+SELECT fault_code_prefix, min(category_name) AS category_name, min(description) AS description
+FROM fault_categories WHERE fault_code_prefix IS NOT NULL GROUP BY 1"""
+
+_STRICT_SQL = ("CASE WHEN regexp_full_match(fault_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}') "
+               "THEN try_strptime(fault_time, '%Y-%m-%d %H:%M') END")
+_CLEAN_SQL = "trim(replace(fault_time, '/', '-'))"
+_LENIENT_RE = "(\\d{4})-(\\d{1,2})-(\\d{1,2})(?: (\\d{1,2}):(\\d{2})(?::(\\d{2}))?)?"
+
+
+def _lenient_part(i: int) -> str:
+    return f"nullif(regexp_extract({_CLEAN_SQL}, '{_LENIENT_RE}', {i}), '')"
+
+
+def _lenient_sql() -> str:
+    part = _lenient_part
+    return (f"CASE WHEN regexp_full_match({_CLEAN_SQL}, '{_LENIENT_RE}') THEN try_cast(printf("
+            f"'%04d-%02d-%02d %02d:%02d:%02d', {part(1)}::INT, {part(2)}::INT, {part(3)}::INT, "
+            f"coalesce({part(4)}::INT, 0), coalesce({part(5)}::INT, 0), coalesce({part(6)}::INT, 0))"
+            f" AS TIMESTAMP) END")
+
+
+PARSE_FAULT_TIMES_SQL = f"""
+SELECT fault_id, fault_time AS raw_time, {_STRICT_SQL} AS strict_time, {_lenient_sql()} AS lenient_time
+FROM fault_batch"""
+
+APPEND_FAULT_BATCH_SQL = f"""
+SELECT batch_no, fault_id, fault_code, fault_phenomenon, car_model, mileage, {_STRICT_SQL} AS fault_time
+FROM fault_batch"""

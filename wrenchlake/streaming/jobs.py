@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wrenchlake.functions.categories import with_category
 from wrenchlake.functions.numbers import mean_of_sum
 from wrenchlake.operators.accounts import (
-    PROFILE_FIELDS, apply_profile_changes, latest_profile_changes)
+    ACCOUNT_PROFILE_MERGE_SQL, PROFILE_FIELDS, apply_profile_changes, latest_profile_changes)
+from wrenchlake.operators.analysis import CLASSIFY_CODES_SQL, MONTHLY_COST_TREND_SQL
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
@@ -111,3 +112,12 @@ def account_edit_stream(edits: DataFrame, accounts: DataFrame, out_path: str, re
                 .option("checkpointLocation", f"{checkpoint}/rejected"))
     return [_trigger(merged, available_now).start(),
             _trigger(rejected, available_now).start(rejected_path)]
+
+
+# Reference SQL (DuckDB): once every row has arrived, each stream's table
+# equals the batch answer over the whole input.
+FAULT_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM fault_records"
+CATEGORY_COUNT_STREAM_SQL = f"""
+SELECT category_name, count(*) AS fault_count FROM ({CLASSIFY_CODES_SQL}) GROUP BY 1"""
+REPAIR_COST_STREAM_SQL = MONTHLY_COST_TREND_SQL
+ACCOUNT_EDIT_STREAM_SQL = ACCOUNT_PROFILE_MERGE_SQL
