@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wrenchlake.functions.numbers import half_up, mean_of_sum
 from wrenchlake.functions.times import epoch_seconds
+from wrenchlake.session import checkpointed
 from wrenchlake.operators.matching import (
     MATCH_STRICT_FAULTS_SQL, MATCH_SYMPTOM_FAULTS_SQL, SIMILAR_FAULTS_SQL, match_services,
     similar_faults, strict_else_symptom_faults)
@@ -218,8 +219,9 @@ def repair_recommendations_full(requests: DataFrame, faults: DataFrame, repairs:
     checked = validate_requests(requests)
     valid = requests.join(checked.where(F.col("is_valid")).select("request_id"), "request_id",
                           "left_semi")
-    similar = similar_faults(valid, faults)
-    ranked = rank_solutions(solution_stats(similar, repairs))
+    # Matches and ranked solutions feed several answers; each is computed once.
+    similar = checkpointed(similar_faults(valid, faults))
+    ranked = checkpointed(rank_solutions(solution_stats(similar, repairs)))
     parts = parts_from_history(ranked)
     tiers = similar.groupBy("request_id").agg(F.min("tier").alias("tier"))
     repair_lists = ranked.groupBy("request_id").agg(

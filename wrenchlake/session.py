@@ -69,3 +69,14 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan:
+    it is computed once, survives the loss of executors (unlike a cache), and
+    later stages plan against a short lineage.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
