@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from wrenchlake.operators.analysis import faults_with_repairs
 
 
-def approx_models_per_code(faults: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per fault code: exact row count and a HyperLogLog++ estimate of the
-    distinct models (relative standard deviation ``rsd``)."""
+def approx_models_per_code(faults: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per fault code: exact row count and an estimate of the distinct models.
+
+    The estimate comes from a DataSketches HyperLogLog sketch with 2^lg_k
+    buckets (relative standard error about 0.8% at lg_k 14).  Small groups
+    stay in the sketch's exact list mode, so codes seen with a handful of
+    models are not disturbed by bucket collisions.  Sketches merge map-side,
+    so a code holding a large share of the rows costs one small sketch per
+    partition.
+    """
     return faults.groupBy("fault_code").agg(
         F.count(F.lit(1)).alias("fault_rows"),
-        F.approx_count_distinct("car_model", rsd).alias("approx_models"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("car_model", lg_k)), F.lit(0))
+        .cast("bigint").alias("approx_models"))
 
 
 def repair_cost_quantiles(faults: DataFrame, repairs: DataFrame,

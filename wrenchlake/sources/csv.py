@@ -28,6 +28,15 @@ CHINESE_HEADERS = {
 BYTE_ORDER_MARK = "﻿"
 
 
+def _reader(spark: SparkSession):
+    """CSV reader that keeps text exactly as written: spaces kept, an empty
+    unquoted field is null and a quoted "" is empty text (the null marker is
+    a control character that never occurs in the files)."""
+    return (spark.read.option("header", True).option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", "\u0000"))
+
+
 def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Convert text columns to the table schema; absent columns become null."""
     cols = []
@@ -48,15 +57,14 @@ def read_csv_typed(spark: SparkSession, path: str, table: str) -> DataFrame:
     columns bind by position."""
     schema = SCHEMAS[table]
     text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.option("header", True).option("encoding", "UTF-8").schema(text).csv(path)
+    raw = _reader(spark).schema(text).csv(path)
     return _typed(raw, schema)
 
 
 def read_csv_by_header(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a CSV whose Chinese headers may come in any order (a byte-order
     mark is ignored) and return the table with its English schema."""
-    raw = (spark.read.option("header", True).option("encoding", "UTF-8")
-           .option("inferSchema", False).csv(path))
+    raw = _reader(spark).option("inferSchema", False).csv(path)
     names = CHINESE_HEADERS[table]
     renamed = raw.select(*[F.col(f"`{c}`").alias(names.get(c.lstrip(BYTE_ORDER_MARK).strip(), c))
                            for c in raw.columns])
@@ -72,4 +80,6 @@ def write_csv_by_header(df: DataFrame, path: str, table: str) -> None:
         if isinstance(field.dataType, T.TimestampNTZType):
             col = F.date_format(col, "yyyy-MM-dd HH:mm")
         cols.append(col.cast("string").alias(english.get(field.name, field.name)))
-    df.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    (df.select(*cols).write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
