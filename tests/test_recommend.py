@@ -78,3 +78,15 @@ def test_validation_and_fallback(spark):
                    5: "missing_model"}
     fb = {r.request_id for r in R.fallback_recommendations(q).collect()}
     assert fb == {1, 2, 3, 5}
+
+
+def test_basic_default_row(spark):
+    f = faults(spark, [("F1", "P0300", "抖动", "车A", 100, T0)])
+    rep = spark.createDataFrame([("M1", "F1", "换件", "火花塞", Decimal("80.00"), T0, "completed", None)],
+                                REPAIRS)
+    q = requests(spark, [(1, "车A", 100, "抖动"), (2, "车A", 100, "无")])
+    plain = R.repair_recommendations_basic(q, f, rep).collect()
+    assert [(r.request_id, r.tier, r.solution_count, r.avg_cost) for r in plain] == [(1, 1, 1, 80.0)]
+    with_default = {r.request_id: r for r in R.repair_recommendations_basic(q, f, rep, default_row=True).collect()}
+    assert (with_default[2].maintenance_item, with_default[2].solution_count, with_default[2].avg_cost) == (
+        "专业诊断检查", 0, 100.0)

@@ -339,6 +339,10 @@ def decode_status_labels(spark, data_dir):
     return H.decode_status_labels(_ws(spark, data_dir).repairs)
 
 
+def workshop_stats(spark, data_dir):
+    return H.workshop_stats(_ws(spark, data_dir).repairs)
+
+
 # ------------------------------------------------------------ reports, loads
 
 def fault_analysis_report(spark, data_dir):

@@ -62,3 +62,30 @@ SELECT status, CASE status WHEN 'completed' THEN '已完成' WHEN 'pending' THEN
                            WHEN 'cancelled' THEN '已取消' ELSE status END AS status_label,
        count(*) AS repair_count
 FROM repair_records GROUP BY 1"""
+
+
+def workshop_stats(repairs: DataFrame) -> DataFrame:
+    """Per workshop (null is its own group): repairs handled, how many were
+    completed, cancelled or ended in another status, the completed share and
+    the mean and total cost, to compare workshops."""
+    status = F.col("status")
+    return (repairs.groupBy("workshop")
+            .agg(F.count(F.lit(1)).alias("repair_count"),
+                 F.count_if(status == "completed").alias("completed_count"),
+                 F.count_if(status == "cancelled").alias("cancelled_count"),
+                 F.count_if(~status.isin("completed", "pending", "cancelled")).alias("other_status_count"),
+                 F.sum("maintenance_cost").alias("_sum"), F.count("maintenance_cost").alias("_n"))
+            .select("workshop", "repair_count", "completed_count", "cancelled_count",
+                    "other_status_count",
+                    (F.col("completed_count") / F.col("repair_count")).alias("completed_share"),
+                    F.when(F.col("_n") > 0, F.col("_sum").cast("double") / F.col("_n")).alias("avg_cost"),
+                    F.col("_sum").cast("double").alias("total_cost")))
+
+
+WORKSHOP_STATS_SQL = """
+SELECT workshop, count(*) AS repair_count, count(*) FILTER (WHERE status = 'completed') AS completed_count,
+       count(*) FILTER (WHERE status = 'cancelled') AS cancelled_count,
+       count(*) FILTER (WHERE status NOT IN ('completed', 'pending', 'cancelled')) AS other_status_count,
+       (count(*) FILTER (WHERE status = 'completed'))::DOUBLE / count(*) AS completed_share,
+       avg(maintenance_cost::DOUBLE) AS avg_cost, sum(maintenance_cost)::DOUBLE AS total_cost
+FROM repair_records GROUP BY 1"""

@@ -189,8 +189,12 @@ def fallback_recommendations(requests: DataFrame) -> DataFrame:
 
 
 def repair_recommendations_basic(requests: DataFrame, faults: DataFrame, repairs: DataFrame,
-                                 k: int = 5) -> DataFrame:
-    """Top-k most frequent solutions from tier-1 faults, else tier-3 faults."""
+                                 k: int = 5, default_row: bool = False) -> DataFrame:
+    """Top-k most frequent solutions from tier-1 faults, else tier-3 faults.
+
+    With ``default_row``, a request without any solution gets one diagnosis
+    row (tier null, count 0, cost 100) instead of none.
+    """
     matched = strict_else_symptom_faults(requests, faults)
     tiers = matched.groupBy("request_id").agg(F.min("tier").alias("tier"))
     sols = _solutions(matched, repairs, drop_null_keys=False)
@@ -198,13 +202,23 @@ def repair_recommendations_basic(requests: DataFrame, faults: DataFrame, repairs
         F.desc("solution_count"), F.asc_nulls_last("maintenance_item"),
         F.asc_nulls_last("replaced_parts"))
     ranked = sols.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return (ranked.join(tiers, "request_id")
-            .select("request_id", F.col("tier").cast("int").alias("tier"),
-                    F.col("rank").cast("int").alias("rank"), "maintenance_item", "replaced_parts",
-                    "solution_count",
-                    mean_of_sum(F.col("_cost_sum"), F.col("_cost_n")).alias("avg_cost"),
-                    F.when(F.col("_time_n") > 0, F.col("_time_sum") / F.col("_time_n"))
-                    .alias("avg_time")))
+    answered = (ranked.join(tiers, "request_id")
+                .select("request_id", F.col("tier").cast("int").alias("tier"),
+                        F.col("rank").cast("int").alias("rank"), "maintenance_item", "replaced_parts",
+                        "solution_count",
+                        mean_of_sum(F.col("_cost_sum"), F.col("_cost_n")).alias("avg_cost"),
+                        F.when(F.col("_time_n") > 0, F.col("_time_sum") / F.col("_time_n"))
+                        .alias("avg_time")))
+    if not default_row:
+        return answered
+    unanswered = requests.select("request_id").join(
+        answered.select("request_id").distinct(), "request_id", "left_anti")
+    return answered.unionByName(unanswered.select(
+        "request_id", F.lit(None).cast("int").alias("tier"), F.lit(1).alias("rank"),
+        F.lit(FALLBACK["maintenance_item"]).alias("maintenance_item"),
+        F.lit(FALLBACK["replaced_parts"]).alias("replaced_parts"),
+        F.lit(0).cast("bigint").alias("solution_count"), F.lit(FALLBACK["avg_cost"]).alias("avg_cost"),
+        F.lit(None).cast("double").alias("avg_time")))
 
 
 REPAIR_STRUCT = ("rank", "maintenance_item", "replaced_parts", "solution_count", "avg_cost",
