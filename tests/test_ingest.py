@@ -79,3 +79,22 @@ def test_catalog_seed_is_idempotent(spark, scratch):
     C.create_workshop_tables(spark, "ws_test", scratch)
     assert sorted(C.seed_categories(spark, "ws_test", cats).collect()) == first
     assert len(first) == 3
+
+
+def test_bucketed_catalog_joins_without_shuffle(spark, scratch):
+    from wrenchlake.operators.analysis import faults_with_repairs
+    from wrenchlake.sources.tables import CatalogWorkshop, Workshop
+
+    w = Workshop(spark, f"{data_root()}/sf0.001")
+    counts = I.load_workshop_snapshot(spark, w.faults, w.repairs, w.services, "ws_bucketed", scratch)
+    assert {r.table_name: r.rows_loaded for r in counts.collect()} == {
+        "faults": w.faults.count(), "repairs": w.repairs.count(), "services": w.services.count()}
+    c = CatalogWorkshop(spark, "ws_bucketed")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = faults_with_repairs(c.faults, c.repairs)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == faults_with_repairs(w.faults, w.repairs).count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -12,18 +12,30 @@ from wrenchlake.sources.tables import CATEGORIES, FAULTS, REPAIRS, SERVICES
 CATALOG_TABLES: dict[str, T.StructType] = {
     "faults": FAULTS, "repairs": REPAIRS, "services": SERVICES, "categories": CATEGORIES,
 }
+# Faults and repairs meet on fault_id in most jobs.  Bucketing both by it with
+# the same bucket count lets Spark join and group them without a shuffle;
+# services are bucketed by car_model, the key they are counted and matched on.
+BUCKET_KEYS = {"faults": "fault_id", "repairs": "fault_id", "services": "car_model"}
+DEFAULT_BUCKETS = 64
 
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def create_workshop_tables(spark: SparkSession, database: str, root: str) -> None:
-    """Create the database and its four tables under ``root`` if missing."""
+def create_workshop_tables(spark: SparkSession, database: str, root: str,
+                           buckets: int = DEFAULT_BUCKETS) -> None:
+    """Create the database and its four tables under ``root`` if missing.
+
+    ``buckets`` should give buckets of a few hundred megabytes at the
+    expected table size (thousands of buckets for tens of terabytes).
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/{database}.db'")
     for name, schema in CATALOG_TABLES.items():
+        clustered = (f" CLUSTERED BY (`{BUCKET_KEYS[name]}`) INTO {buckets} BUCKETS"
+                     if name in BUCKET_KEYS else "")
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) "
-                  f"USING parquet LOCATION '{root}/{database}.db/{name}'")
+                  f"USING parquet{clustered} LOCATION '{root}/{database}.db/{name}'")
 
 
 def overwrite_table(df: DataFrame, table: str) -> int:

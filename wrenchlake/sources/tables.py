@@ -123,3 +123,20 @@ class Workshop:
     @property
     def fault_batch(self) -> DataFrame:
         return self.table("fault_batch")
+
+
+class CatalogWorkshop(Workshop):
+    """The fact tables from the workshop database (bucketed by their join
+    keys, see :mod:`wrenchlake.plans.catalog`), other tables from a folder."""
+
+    CATALOG_NAMES = {"fault_records": "faults", "repair_records": "repairs",
+                     "service_records": "services", "fault_categories": "categories"}
+
+    def __init__(self, spark: SparkSession, database: str, data_dir: str | None = None):
+        super().__init__(spark, data_dir or "")
+        self.database = database
+
+    def table(self, name: str) -> DataFrame:
+        if name in self.CATALOG_NAMES:
+            return self.spark.table(f"`{self.database}`.`{self.CATALOG_NAMES[name]}`")
+        return super().table(name)
