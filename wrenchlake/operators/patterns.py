@@ -6,6 +6,7 @@ score every row in Spark; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline as MLStages
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -39,7 +40,7 @@ def fault_clusters(faults: DataFrame, repairs: DataFrame, k: int = 8, seed: int
     Codes and models are one-hot encoded, mileage and cost standardised, so no
     single feature dominates the distance.
     """
-    features = fault_features(faults, repairs)
+    features = fault_features(faults, repairs).persist(StorageLevel.MEMORY_AND_DISK)
     stages = [
         StringIndexer(inputCols=["fault_code", "car_model"], outputCols=["_code_i", "_model_i"],
                       handleInvalid="keep"),
@@ -49,7 +50,13 @@ def fault_clusters(faults: DataFrame, repairs: DataFrame, k: int = 8, seed: int
         VectorAssembler(inputCols=["_code_v", "_model_v", "_num_s"], outputCol="features"),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster_id"),
     ]
-    assigned = MLStages(stages=stages).fit(features).transform(features)
+    try:
+        # The estimators pass over the features several times; they are kept
+        # (spilling to disk) for the fit, and recomputed if an executor is lost.
+        fitted = MLStages(stages=stages).fit(features)
+    finally:
+        features.unpersist()
+    assigned = fitted.transform(features)
     summary = assigned.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("fault_rows"), F.avg("mileage").alias("avg_mileage"),
         F.avg("repair_cost").alias("avg_repair_cost"))
