@@ -98,3 +98,20 @@ def test_bucketed_catalog_joins_without_shuffle(spark, scratch):
         assert joined.count() == faults_with_repairs(w.faults, w.repairs).count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_csv_bad_values_become_null(spark, scratch):
+    from wrenchlake.sources.csv import read_csv_by_header, read_csv_typed
+
+    path = f"{scratch}/faults.csv"
+    # Made-up rows; the header starts with a byte-order mark and is reordered.
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("﻿车型,故障ID,故障代码,故障现象,行驶里程(km),故障发生时间\n")
+        out.write("大众QM5,F1,P0300,抖动,12x,2024-01-01 08:00\n")
+        out.write("丰田RW9,F2,,\"异响,间歇\",500,2024/01/01 08:00\n")
+    by_header = {r.fault_id: r for r in read_csv_by_header(spark, path, "fault_records").collect()}
+    assert by_header["F1"].mileage is None and by_header["F1"].fault_time == T(2024, 1, 1, 8, 0)
+    assert by_header["F2"].fault_phenomenon == "异响,间歇" and by_header["F2"].fault_time is None
+    assert by_header["F2"].fault_code is None and by_header["F2"].mileage == 500
+    by_position = read_csv_typed(spark, path, "fault_records").collect()
+    assert [r.fault_id for r in by_position] == ["大众QM5", "丰田RW9"]

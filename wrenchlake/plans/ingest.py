@@ -11,6 +11,7 @@ from wrenchlake.functions.times import parse_lenient, parse_strict_minute
 from wrenchlake.operators.analysis import FAULT_COLUMNS
 from wrenchlake.operators.quality import REPAIR_COLUMNS
 from wrenchlake.plans.catalog import create_workshop_tables, overwrite_table, table_counts
+from wrenchlake.session import path_exists
 
 BATCH_COLUMNS = ["batch_no", *FAULT_COLUMNS]
 
@@ -124,12 +125,10 @@ def append_fault_batches(spark: SparkSession, batch: DataFrame, table_path: str,
 
 
 def _committed_batches(spark: SparkSession, commit_log: str):
-    try:
-        return spark.read.parquet(commit_log).select("batch_no").distinct()
-    except Exception as err:  # a first run has no log yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+    """Batch numbers already committed, or None on a first run."""
+    if not path_exists(spark, commit_log):
+        return None
+    return spark.read.parquet(commit_log).select("batch_no").distinct()
 
 
 # Reference SQL (DuckDB) for the rows each load returns.
