@@ -115,3 +115,19 @@ def test_csv_bad_values_become_null(spark, scratch):
     assert by_header["F2"].fault_code is None and by_header["F2"].mileage == 500
     by_position = read_csv_typed(spark, path, "fault_records").collect()
     assert [r.fault_id for r in by_position] == ["大众QM5", "丰田RW9"]
+
+
+def test_load_csv_directory(spark, scratch):
+    from wrenchlake.sources.csv import write_csv_by_header
+    from wrenchlake.sources.tables import Workshop
+
+    w = Workshop(spark, f"{data_root()}/sf0.001")
+    src = f"{scratch}/exports"
+    for name, (file, table) in I.CSV_EXPORTS.items():
+        df = {"faults": w.faults, "repairs": w.repairs.drop("status", "workshop"),
+              "services": w.services}[name]
+        write_csv_by_header(df.coalesce(1), f"{src}/{file}", table)
+    counts = {r.table_name: r.rows_loaded for r in
+              I.load_csv_directory(spark, src, "ws_csv", f"{scratch}/db").collect()}
+    assert counts == {"faults": w.faults.count(), "repairs": w.repairs.count(),
+                      "services": w.services.count()}

@@ -20,8 +20,14 @@ PHONE_PATTERN = r"^1[3-9][0-9]{9}$"
 EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
 
 
-def account_directory(accounts: DataFrame) -> DataFrame:
-    """All accounts without secrets, with role and login display labels."""
+def account_directory(accounts: DataFrame, role: str | None = None,
+                      username: str | None = None) -> DataFrame:
+    """Accounts without secrets, with role and login display labels,
+    optionally only one role or one user."""
+    if role is not None:
+        accounts = accounts.where(F.col("role") == role)
+    if username is not None:
+        accounts = accounts.where(F.col("username") == username)
     return accounts.select(
         *ACCOUNT_COLUMNS,
         F.when(F.col("role") == "employee", F.lit(EMPLOYEE_LABEL)).otherwise(F.lit(USER_LABEL))

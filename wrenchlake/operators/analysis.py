@@ -92,6 +92,12 @@ FROM fault_records f JOIN repair_records r ON f.fault_id = r.fault_id
 JOIN dim d ON substr(f.fault_code, 1, 1) = d.fault_code_prefix"""
 
 
+def repairs_for_faults(repairs: DataFrame, matched: DataFrame) -> DataFrame:
+    """Repairs whose fault id is in ``matched`` (a semi-join: a fault id
+    repeated in ``matched`` does not repeat its repairs)."""
+    return repairs.join(matched.select("fault_id"), "fault_id", "left_semi")
+
+
 # ------------------------------------------------------ repair pre-aggregates
 
 def repairs_per_fault(repairs: DataFrame, *keys: str) -> DataFrame:

@@ -12,6 +12,7 @@ from wrenchlake.operators.analysis import FAULT_COLUMNS
 from wrenchlake.operators.quality import REPAIR_COLUMNS
 from wrenchlake.plans.catalog import create_workshop_tables, overwrite_table, table_counts
 from wrenchlake.session import path_exists
+from wrenchlake.sources.csv import read_csv_by_header
 
 BATCH_COLUMNS = ["batch_no", *FAULT_COLUMNS]
 
@@ -88,6 +89,21 @@ def load_workshop_snapshot(spark: SparkSession, faults: DataFrame, repairs: Data
     return table_counts(spark, database, ["faults", "repairs", "services"])
 
 
+# File names of the three CSV exports in a source folder.
+CSV_EXPORTS = {"faults": ("fault_data.csv", "fault_records"),
+               "repairs": ("maintenance_records.csv", "repair_records"),
+               "services": ("maintenance_data.csv", "service_records")}
+
+
+def load_csv_directory(spark: SparkSession, folder: str, database: str, root: str) -> DataFrame:
+    """Bulk-load the three CSV exports of ``folder`` (any Spark filesystem)
+    over their catalog tables, binding columns by their Chinese headers."""
+    tables = {name: read_csv_by_header(spark, f"{folder.rstrip('/')}/{file}", table)
+              for name, (file, table) in CSV_EXPORTS.items()}
+    return load_workshop_snapshot(spark, tables["faults"], tables["repairs"], tables["services"],
+                                  database, root)
+
+
 def parse_fault_times(batch: DataFrame) -> DataFrame:
     """Each batch row's time text parsed strictly and leniently."""
     return batch.select("fault_id", F.col("fault_time").alias("raw_time"),
