@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +15,13 @@ EXTENDED_SECTIONS = ["fault_category", "fault_reason", "cost_trend", "car_model"
 
 
 def _write_sections(spark: SparkSession, sections: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    for name, df in sections.items():
+    """Write the sections as independent Spark jobs submitted together, so
+    small sections do not leave the cluster idle while another one runs."""
+    def write(item):
+        name, df = item
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    with ThreadPoolExecutor(max_workers=len(sections)) as pool:
+        list(pool.map(write, sections.items()))
     counts = None
     for name in sections:
         c = (spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
@@ -24,16 +31,21 @@ def _write_sections(spark: SparkSession, sections: dict[str, DataFrame], out_dir
 
 
 def _pinned(*dfs: DataFrame) -> list[DataFrame]:
-    """Keep the inputs for the whole report, so every section sees the same
-    rows; spilled to disk where memory is short, recomputed if an executor
-    is lost."""
-    return [df.persist(StorageLevel.MEMORY_AND_DISK) for df in dfs]
+    """Keep the (column-pruned) inputs for the whole report, so every section
+    sees the same rows; spilled to disk where memory is short, recomputed if
+    an executor is lost.  They are materialised before the sections start."""
+    kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in dfs]
+    for df in kept:
+        df.count()
+    return kept
 
 
 def fault_analysis_report(spark: SparkSession, faults: DataFrame, repairs: DataFrame,
                           categories: DataFrame, out_dir: str) -> DataFrame:
     """Write the category, fault reason, cost trend and car model sections."""
-    faults, repairs = _pinned(faults, repairs)
+    faults, repairs = _pinned(
+        faults.select("fault_id", "fault_code", "car_model", "mileage"),
+        repairs.select("fault_id", "maintenance_item", "maintenance_cost", "maintenance_time"))
     try:
         sections = {
             "fault_category": A.category_stats(faults, categories),
@@ -52,7 +64,11 @@ def fault_analysis_report_extended(spark: SparkSession, faults: DataFrame, repai
                                    out_dir: str) -> DataFrame:
     """Write the extended sections: categories with the catch-all row and
     service links, codes with first symptoms, cost trend, models with services."""
-    faults, repairs, services = _pinned(faults, repairs, services)
+    faults, repairs, services = _pinned(
+        faults.select("fault_id", "fault_code", "fault_phenomenon", "car_model", "mileage",
+                      "fault_time"),
+        repairs.select("fault_id", "maintenance_cost", "maintenance_time"),
+        services.select("car_model"))
     try:
         sections = {
             "fault_category": A.category_stats_extended(faults, services, categories),
@@ -77,3 +93,17 @@ def export_text_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> Da
     """Write a one-column text DataFrame as lines and read them back."""
     lines.write.mode("overwrite").text(out_dir)
     return spark.read.text(out_dir)
+
+
+# Reference SQL (DuckDB): the row count of each section.
+def _section_counts_sql(sections: dict[str, str]) -> str:
+    return "\nUNION ALL ".join(f"SELECT '{name}' AS section, count(*) AS row_count FROM ({sql})"
+                               for name, sql in sections.items())
+
+
+FAULT_ANALYSIS_REPORT_SQL = _section_counts_sql({
+    "fault_category": A.CATEGORY_STATS_SQL, "fault_reason": A.CODE_STATS_SQL,
+    "cost_trend": A.MONTHLY_COST_TREND_SQL, "car_model_analysis": A.MODEL_STATS_SQL})
+FAULT_ANALYSIS_REPORT_EXTENDED_SQL = _section_counts_sql({
+    "fault_category": A.CATEGORY_STATS_EXTENDED_SQL, "fault_reason": A.CODE_STATS_WITH_SYMPTOM_SQL,
+    "cost_trend": A.MONTHLY_COST_TREND_SQL, "car_model": A.MODEL_STATS_WITH_SERVICES_SQL})
