@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Checkpoint files of intermediate results are removed once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (one key per distinct row in the dedup job) lives in
     # RocksDB on local disk, snapshotted to the checkpoint, not on the heap.
     "spark.sql.streaming.stateStore.providerClass":
