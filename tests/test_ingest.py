@@ -131,3 +131,19 @@ def test_load_csv_directory(spark, scratch):
               I.load_csv_directory(spark, src, "ws_csv", f"{scratch}/db").collect()}
     assert counts == {"faults": w.faults.count(), "repairs": w.repairs.count(),
                       "services": w.services.count()}
+
+
+def test_load_reports_count_rows(spark, scratch):
+    from wrenchlake.sources.tables import Workshop
+
+    w = Workshop(spark, f"{data_root()}/odd")
+    faults = I.ingest_fault_records(spark, w.faults, "ws_report", scratch, f"{scratch}/held")
+    clean, held = I.split_fault_records(w.faults)
+    assert (faults.rows_read, faults.rows_written, faults.rows_quarantined) == (
+        w.faults.count(), clean.count(), held.count())
+    repairs = I.ingest_repair_records(spark, w.repairs, w.faults, "ws_report", scratch)
+    assert repairs.rows_read == w.repairs.count()
+    assert repairs.rows_written == w.repairs.distinct().count()
+    assert repairs.orphans == w.repairs.distinct().join(w.faults, "fault_id", "left_anti").count()
+    repairs.save(spark, f"{scratch}/report")
+    assert spark.read.parquet(f"{scratch}/report").collect()[0].table == "repairs"

@@ -378,21 +378,24 @@ def load_workshop_snapshot(spark, data_dir):
 def ingest_fault_records(spark, data_dir):
     w = _ws(spark, data_dir)
     root = new_work_dir(spark, "ingest_fault_records")
-    I.ingest_fault_records(spark, w.faults, DATABASE, root, f"{root}/quarantine")
+    report = I.ingest_fault_records(spark, w.faults, DATABASE, root, f"{root}/quarantine")
+    report.save(spark, f"{root}/load_report")
     return spark.table(f"`{DATABASE}`.`faults`")
 
 
 def ingest_repair_records(spark, data_dir):
     w = _ws(spark, data_dir)
     root = new_work_dir(spark, "ingest_repair_records")
-    I.ingest_repair_records(spark, w.repairs, w.faults, DATABASE, root)
+    report = I.ingest_repair_records(spark, w.repairs, w.faults, DATABASE, root)
+    report.save(spark, f"{root}/load_report")
     return spark.table(f"`{DATABASE}`.`repairs`")
 
 
 def ingest_service_records(spark, data_dir):
     w = _ws(spark, data_dir)
     root = new_work_dir(spark, "ingest_service_records")
-    I.ingest_service_records(spark, w.services, DATABASE, root)
+    report = I.ingest_service_records(spark, w.services, DATABASE, root)
+    report.save(spark, f"{root}/load_report")
     return spark.table(f"`{DATABASE}`.`services`")
 
 
@@ -450,8 +453,3 @@ def model_part_affinity(spark, data_dir):
     w = _ws(spark, data_dir)
     return PT.model_part_affinity(w.faults, w.repairs)
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "annotations", "ACC", "A", "AP", "D", "H", "M", "P", "PT", "Q",
-    "R", "PA", "C", "I", "RP", "S", "SCHEMAS", "Workshop", "new_work_dir", "ACTIVE_DAY",
-    "HISTORY_FILTER", "DATABASE"}]

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wrenchlake.functions.times import parse_lenient, parse_strict_minute
@@ -19,11 +19,26 @@ BATCH_COLUMNS = ["batch_no", *FAULT_COLUMNS]
 
 @dataclass
 class LoadReport:
+    """Counts of one load, as observed by Spark while it ran."""
+    table: str
     rows_read: int
     rows_written: int
     rows_quarantined: int = 0
     orphans: int = 0
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the report as a one-row table (overwriting)."""
+        spark.createDataFrame([asdict(self)],
+                              "table string, rows_read long, rows_written long, "
+                              "rows_quarantined long, orphans long"
+                              ).write.mode("overwrite").parquet(path)
+
+
+def _observed_rows(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with a row counter that fills in while a later action reads it."""
+    obs = Observation()
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
 
 def split_fault_records(faults: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined) faults.
@@ -51,12 +66,12 @@ def ingest_fault_records(spark: SparkSession, faults: DataFrame, database: str,
     """Overwrite the faults table with the clean rows and write the
     quarantined ones with their reason."""
     create_workshop_tables(spark, database, root)
-    clean, quarantined = split_fault_records(faults)
-    read = faults.count()
+    counted, read = _observed_rows(faults)
+    clean, quarantined = split_fault_records(counted)
     written = overwrite_table(clean, f"`{database}`.`faults`")
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
-    held = spark.read.parquet(quarantine_path).count()
-    return LoadReport(read, written, held)
+    held_rows, held = _observed_rows(quarantined)
+    held_rows.write.mode("overwrite").parquet(quarantine_path)
+    return LoadReport("faults", read.get["rows"], written, held.get["rows"])
 
 
 def ingest_repair_records(spark: SparkSession, repairs: DataFrame, faults: DataFrame,
@@ -64,11 +79,12 @@ def ingest_repair_records(spark: SparkSession, repairs: DataFrame, faults: DataF
     """Overwrite the repairs table with the distinct repair rows; orphans are
     kept and counted."""
     create_workshop_tables(spark, database, root)
-    distinct = repairs.select(*REPAIR_COLUMNS).distinct()
+    counted, read = _observed_rows(repairs)
+    distinct = counted.select(*REPAIR_COLUMNS).distinct()
     written = overwrite_table(distinct, f"`{database}`.`repairs`")
     stored = spark.table(f"`{database}`.`repairs`")
     orphans = stored.join(faults.select("fault_id"), "fault_id", "left_anti").count()
-    return LoadReport(repairs.count(), written, orphans=orphans)
+    return LoadReport("repairs", read.get["rows"], written, orphans=orphans)
 
 
 def ingest_service_records(spark: SparkSession, services: DataFrame, database: str,
@@ -76,7 +92,7 @@ def ingest_service_records(spark: SparkSession, services: DataFrame, database: s
     """Overwrite the services table with the rows exactly as read."""
     create_workshop_tables(spark, database, root)
     written = overwrite_table(services, f"`{database}`.`services`")
-    return LoadReport(written, written)
+    return LoadReport("services", written, written)
 
 
 def load_workshop_snapshot(spark: SparkSession, faults: DataFrame, repairs: DataFrame,
