@@ -34,7 +34,8 @@ def repair_history_filter(repairs: DataFrame, faults: DataFrame, *, car: str | N
         r = r.where(F.col("status") == status)
     if days is not None:
         start = dt.date.fromisoformat(as_of) - dt.timedelta(days=days)
-        r = r.where(F.col("maintenance_time") >= F.lit(dt.datetime.combine(start, dt.time()))
+        # A zone-free literal: no session or process time zone is involved.
+        r = r.where(F.col("maintenance_time") >= F.lit(f"{start.isoformat()} 00:00:00")
                     .cast("timestamp_ntz"))
     if car is not None:
         f = f.where(F.col("car_model").contains(car))
