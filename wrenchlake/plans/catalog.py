@@ -38,13 +38,33 @@ def create_workshop_tables(spark: SparkSession, database: str, root: str,
                   f"USING parquet{clustered} LOCATION '{root}/{database}.db/{name}'")
 
 
+def bucketing(spark: SparkSession, table: str) -> tuple[list[str], int] | None:
+    """(bucket columns, bucket count) of a catalog table, or None."""
+    info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if "Num Buckets" not in info:
+        return None
+    columns = [c.strip(" `") for c in info["Bucket Columns"].strip("[]").split(",")]
+    return columns, int(info["Num Buckets"])
+
+
 def overwrite_table(df: DataFrame, table: str) -> int:
     """Replace a catalog table's rows with ``df`` and return the row count,
-    observed while writing (no second pass over the data)."""
+    observed while writing (no second pass over the data).
+
+    For a bucketed table the rows are first hash-partitioned by the bucket
+    columns into exactly the bucket count (the same hash Spark buckets by),
+    so each write task produces one file of one bucket instead of a file per
+    bucket.
+    """
     spark = df.sparkSession
     columns = spark.table(table).columns
+    rows = df.select(*columns)
+    spec = bucketing(spark, table)
+    if spec:
+        keys, count = spec
+        rows = rows.repartition(count, *keys)
     obs = Observation()
-    (df.select(*columns).observe(obs, F.count(F.lit(1)).alias("rows"))
+    (rows.observe(obs, F.count(F.lit(1)).alias("rows"))
      .write.mode("overwrite").insertInto(table, overwrite=True))
     return int(obs.get["rows"])
 
