@@ -38,7 +38,8 @@ def test_ingest_on_real_tables_is_a_partition_of_ids(spark):
 
 def test_time_parsing(spark):
     cases = ["2024-02-29 18:30", "2023-02-29 18:30", "2022/07/09 16:59", " 2022-07-09 16:59",
-             "2022-07-09 16:59:00", "2022-7-9 6:05", "2022-07-09", "", None, "二〇二二年", "2022-07-09 24:00"]
+             "2022-07-09 16:59:00", "2022-7-9 6:05", "2022-07-09", "", None, "二〇二二年", "2022-07-09 24:00", "2022-07-09 10:00:60",
+             "2022-07-09 10:60"]
     rows = spark.createDataFrame([(1, f"F{i}", None, None, None, None, c) for i, c in enumerate(cases)],
                                  FAULT_BATCH)
     got = [(r.strict_time, r.lenient_time) for r in
@@ -47,7 +48,8 @@ def test_time_parsing(spark):
         (T(2024, 2, 29, 18, 30), T(2024, 2, 29, 18, 30)), (None, None),
         (None, T(2022, 7, 9, 16, 59)), (None, T(2022, 7, 9, 16, 59)),
         (None, T(2022, 7, 9, 16, 59)), (None, T(2022, 7, 9, 6, 5)),
-        (None, T(2022, 7, 9)), (None, None), (None, None), (None, None), (None, None)]
+        (None, T(2022, 7, 9)), (None, None), (None, None), (None, None), (None, None),
+        (None, None), (None, None)]
 
 
 def test_batch_append_survives_restart(spark, scratch):

@@ -36,9 +36,10 @@ def parse_strict_minute(text: Column) -> Column:
 def parse_lenient(text: Column) -> Column:
     """Slashes read as dashes, outer spaces ignored, time optional (midnight)."""
     clean = F.trim(F.regexp_replace(text, "/", "-"))
-    ok = full_match(clean, LENIENT_TIME)
     year, month, day, hour, minute, second = (
         _part(clean, LENIENT_TIME, i) for i in range(1, 7))
+    # make_timestamp reads second 60 as the next minute; it is not a real time.
+    ok = full_match(clean, LENIENT_TIME) & (F.coalesce(_int(second), F.lit(0)) < 60)
     return F.when(ok, F.try_make_timestamp_ntz(
         _int(year), _int(month), _int(day),
         F.coalesce(_int(hour), F.lit(0)), F.coalesce(_int(minute), F.lit(0)),
