@@ -50,3 +50,11 @@ def test_shares_add_up(spark):
     rows = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], "category_name string, fault_count long")
     shares = [r.share_pct for r in category_share(rows).collect()]
     assert shares == [33.3, 33.3, 33.3] and abs(sum(shares) - 100) < 0.2
+
+
+def test_tier_bounds_are_parameters(spark):
+    t = dt.datetime(2024, 1, 1)
+    rep = spark.createDataFrame([(f"M{i}", "F1", "x", "y", Decimal(c), t, "completed", None)
+                                 for i, c in enumerate(["500", "1000", "2000", "2000.01"])], REPAIRS)
+    assert {r.tier: r.repair_count for r in D.cost_tiers(rep, (1000, 2000)).collect()} == {
+        "economy": 2, "medium": 1, "high": 1}

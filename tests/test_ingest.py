@@ -149,3 +149,27 @@ def test_load_reports_count_rows(spark, scratch):
     assert repairs.orphans == w.repairs.distinct().join(w.faults, "fault_id", "left_anti").count()
     repairs.save(spark, f"{scratch}/report")
     assert spark.read.parquet(f"{scratch}/report").collect()[0].table == "repairs"
+
+
+def test_prefix_filter_both_ways(spark):
+    from wrenchlake.operators.analysis import filter_code_prefix
+
+    faults = spark.createDataFrame([(f"F{i}", c, None, None, None, None) for i, c in
+                                    enumerate(["P0300", "p0300", " P0300", "", None, "C0035", "U0100"])],
+                                   FAULTS)
+    picked = sorted(r.fault_id for r in filter_code_prefix(faults, ["P", "C"]).collect())
+    others = sorted(r.fault_id for r in filter_code_prefix(faults, ["P", "C"], negate=True).collect())
+    assert picked == ["F0", "F5"] and others == ["F1", "F2", "F3", "F4", "F6"]
+
+
+def test_reload_changes_nothing(spark, scratch):
+    from wrenchlake.sources.tables import Workshop
+
+    w = Workshop(spark, f"{data_root()}/sf0.001")
+    first = None
+    for _ in range(2):
+        I.load_workshop_snapshot(spark, w.faults, w.repairs, w.services, "ws_reload", scratch)
+        rows = sorted(spark.table("ws_reload.repairs").collect(), key=str)
+        assert first is None or rows == first
+        first = rows
+    assert len(first) == w.repairs.count()

@@ -54,6 +54,16 @@ SELECT f.* FROM fault_records f
 WHERE NOT EXISTS (SELECT 1 FROM dim d WHERE substr(f.fault_code, 1, 1) = d.fault_code_prefix)"""
 
 
+def filter_code_prefix(faults: DataFrame, prefixes: list[str], negate: bool = False) -> DataFrame:
+    """Faults whose code starts with one of ``prefixes`` (case-sensitive, no
+    trimming), or with ``negate`` those whose code starts with none of them;
+    a null code starts with none."""
+    starts = F.lit(False)
+    for prefix in prefixes:
+        starts = starts | F.coalesce(F.col("fault_code").startswith(prefix), F.lit(False))
+    return faults.where(~starts if negate else starts)
+
+
 def classify_codes(faults: DataFrame, categories: DataFrame) -> DataFrame:
     """Every fault with its category name, 其他故障 for unknown codes."""
     return with_category(faults.select("fault_id", "fault_code"), categories)

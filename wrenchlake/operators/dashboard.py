@@ -87,12 +87,15 @@ FROM b LEFT JOIN c ON
 GROUP BY 1, 2"""
 
 
-def cost_tiers(repairs: DataFrame) -> DataFrame:
-    """Repairs with a cost counted as economy, medium or high; always 3 rows."""
+def cost_tiers(repairs: DataFrame, bounds: tuple[float, float] = (500, 1500)) -> DataFrame:
+    """Repairs with a cost counted as economy (up to the first bound), medium
+    (up to the second) or high; always 3 rows."""
     spark = repairs.sparkSession
-    tiers = _label_table(spark, [(t,) for t, _, _ in COST_TIERS], "tier string")
+    low, high = bounds
+    tier_bands = [("economy", None, low), ("medium", low, high), ("high", high, None)]
+    tiers = _label_table(spark, [(t,) for t, _, _ in tier_bands], "tier string")
     counts = (repairs.where(F.col("maintenance_cost").isNotNull())
-              .select(_band_expr(F.col("maintenance_cost"), COST_TIERS, 0).alias("tier"))
+              .select(_band_expr(F.col("maintenance_cost"), tier_bands, 0).alias("tier"))
               .groupBy("tier").agg(F.count(F.lit(1)).alias("repair_count")))
     return (tiers.join(F.broadcast(counts), "tier", "left")
             .select("tier", F.coalesce("repair_count", F.lit(0)).cast("bigint").alias("repair_count")))
