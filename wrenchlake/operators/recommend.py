@@ -119,11 +119,15 @@ def suggest_services(requests: DataFrame, services: DataFrame, k: int = 3) -> Da
                  .groupBy("request_id", "maintenance_item")
                  .agg(F.min(F.struct(F.col("maintenance_time").isNull().alias("t_null"),
                                      "maintenance_time", "maintenance_id")).alias("_first")))
-    items = (first_use.groupBy("request_id")
-             .agg(F.sort_array(F.collect_list(F.struct("_first", "maintenance_item"))).alias("_items"))
+    # Only the first k items per request survive the ranking (Spark keeps at
+    # most k per request in each task before the shuffle), so the list built
+    # afterwards is bounded by k.
+    order = Window.partitionBy("request_id").orderBy("_first")
+    items = (first_use.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") <= k)
+             .groupBy("request_id")
+             .agg(F.sort_array(F.collect_list(F.struct("_pos", "maintenance_item"))).alias("_items"))
              .select("request_id",
-                     F.transform(F.slice("_items", 1, k), lambda x: x["maintenance_item"])
-                     .alias("_suggested")))
+                     F.transform("_items", lambda x: x["maintenance_item"]).alias("_suggested")))
     n = F.coalesce(F.col("service_count"), F.lit(0))
     return (requests.select("request_id").join(counts, "request_id", "left")
             .join(items, "request_id", "left")
