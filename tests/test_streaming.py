@@ -75,3 +75,18 @@ def test_account_edits_late_arrival(spark, scratch):
     want = account_profile_merge(accounts, spark.createDataFrame(later + earlier, EDITS))
     assert spark.read.parquet(out).collect() == want.collect()
     assert [r.edit_id for r in spark.read.parquet(rejected).collect()] == [9]
+
+
+def test_table_stream_reads_file_or_folder(spark, scratch):
+    from tests.conftest import data_root
+    from wrenchlake.sources.tables import read_table
+
+    single = S.table_stream(spark, f"{data_root()}/sf0.001", "fault_records")
+    S.fault_stream_dedup(single, f"{scratch}/a", f"{scratch}/ck-a").awaitTermination()
+    folder = f"{scratch}/tables"
+    read_table(spark, f"{data_root()}/sf0.001", "fault_records").repartition(3).write.parquet(
+        f"{folder}/fault_records.parquet")
+    many = S.table_stream(spark, folder, "fault_records")
+    S.fault_stream_dedup(many, f"{scratch}/b", f"{scratch}/ck-b").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/a").count() == spark.read.parquet(f"{scratch}/b").count() > 0
+    assert S.read_output(spark, f"{scratch}/none", FAULTS).count() == 0

@@ -321,11 +321,11 @@ def export_accounts_json(spark, data_dir):
 def account_edit_stream(spark, data_dir):
     w = _ws(spark, data_dir)
     out = new_work_dir(spark, "account_edit_stream")
-    edits = S.file_stream(spark, data_dir, SCHEMAS["account_edits"], "account_edits.parquet")
+    edits = S.table_stream(spark, data_dir, "account_edits")
     for q in S.account_edit_stream(edits, w.accounts, f"{out}/accounts", f"{out}/rejected",
                                    f"{out}/checkpoint"):
         q.awaitTermination()
-    return spark.read.parquet(f"{out}/accounts")
+    return S.read_output(spark, f"{out}/accounts", SCHEMAS["user_accounts"])
 
 
 # ------------------------------------------------------------------- history
@@ -413,24 +413,25 @@ def append_fault_batch(spark, data_dir):
 
 def fault_stream_dedup(spark, data_dir):
     out = new_work_dir(spark, "fault_stream_dedup")
-    faults = S.file_stream(spark, data_dir, SCHEMAS["fault_records"], "fault_records.parquet")
+    faults = S.table_stream(spark, data_dir, "fault_records")
     S.fault_stream_dedup(faults, f"{out}/faults", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/faults").select(*A.FAULT_COLUMNS)
+    return S.read_output(spark, f"{out}/faults", SCHEMAS["fault_records"]).select(*A.FAULT_COLUMNS)
 
 
 def category_count_stream(spark, data_dir):
     out = new_work_dir(spark, "category_count_stream")
-    faults = S.file_stream(spark, data_dir, SCHEMAS["fault_records"], "fault_records.parquet")
+    faults = S.table_stream(spark, data_dir, "fault_records")
     S.category_count_stream(faults, _ws(spark, data_dir).categories, f"{out}/counts",
                             f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/counts")
+    return S.read_output(spark, f"{out}/counts", "category_name string, fault_count bigint")
 
 
 def repair_cost_stream(spark, data_dir):
     out = new_work_dir(spark, "repair_cost_stream")
-    repairs = S.file_stream(spark, data_dir, SCHEMAS["repair_records"], "repair_records.parquet")
+    repairs = S.table_stream(spark, data_dir, "repair_records")
     S.repair_cost_stream(repairs, f"{out}/monthly", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/monthly")
+    return S.read_output(spark, f"{out}/monthly", "year_month string, maintenance_count bigint, "
+                         "avg_cost double, total_cost double")
 
 
 # ---------------------------------------------------------- approximate, ML

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wrenchlake.functions.categories import with_category
+from wrenchlake.session import is_directory, path_exists
+from wrenchlake.sources.tables import SCHEMAS, table_path
 from wrenchlake.functions.numbers import mean_of_sum
 from wrenchlake.operators.accounts import (
     ACCOUNT_PROFILE_MERGE_SQL, PROFILE_FIELDS, apply_profile_changes, latest_profile_changes)
@@ -33,6 +35,23 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the workshop table ``<data_dir>/<name>.parquet``, whether
+    that is a folder of Parquet files or a single file."""
+    path = table_path(data_dir, name)
+    if is_directory(spark, path):
+        return file_stream(spark, path, SCHEMAS[name], None, max_files_per_trigger)
+    return file_stream(spark, data_dir, SCHEMAS[name], path.rsplit("/", 1)[-1], max_files_per_trigger)
+
+
+def read_output(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The table a stream wrote, or an empty one if no input has arrived yet."""
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
