@@ -70,8 +70,12 @@ def _repairs_per_solution(repairs: DataFrame, *, drop_null_keys: bool) -> DataFr
 
 
 def _solutions(matched: DataFrame, repairs: DataFrame, *, drop_null_keys: bool) -> DataFrame:
-    """Per (request, item, parts): merged counts over the matched faults."""
-    ids = matched.select("request_id", "fault_id").distinct()
+    """Per (request, item, parts): merged counts over the matched faults.
+
+    ``matched`` lists each (request_id, fault_id) once, as the matching
+    operators return it, so no de-duplicating shuffle of the pairs is needed.
+    """
+    ids = matched.select("request_id", "fault_id")
     return (ids.join(_repairs_per_solution(repairs, drop_null_keys=drop_null_keys), "fault_id")
             .groupBy("request_id", "maintenance_item", "replaced_parts")
             .agg(F.sum("_n").alias("solution_count"),
@@ -82,7 +86,8 @@ def _solutions(matched: DataFrame, repairs: DataFrame, *, drop_null_keys: bool)
 
 
 def solution_stats(similar: DataFrame, repairs: DataFrame) -> DataFrame:
-    """Repair solutions used on each request's similar faults."""
+    """Repair solutions used on each request's similar faults (``similar``
+    as returned by ``similar_faults``: each request and fault once)."""
     return _solutions(similar, repairs, drop_null_keys=True).select(
         "request_id", "maintenance_item", "replaced_parts", "solution_count",
         mean_of_sum(F.col("_cost_sum"), F.col("_cost_n")).alias("avg_cost"),
