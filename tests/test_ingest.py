@@ -173,3 +173,11 @@ def test_reload_changes_nothing(spark, scratch):
         assert first is None or rows == first
         first = rows
     assert len(first) == w.repairs.count()
+
+
+def test_plain_catalog_without_buckets(spark, scratch):
+    C.create_workshop_tables(spark, "ws_plain", scratch, buckets=0)
+    assert C.bucketing(spark, "ws_plain.faults") is None
+    C.create_workshop_tables(spark, "ws_bucket_check", f"{scratch}/b", buckets=16)
+    assert C.bucketing(spark, "ws_bucket_check.repairs") == (["fault_id"], 16)
+    assert C.bucketing(spark, "ws_bucket_check.services") is None

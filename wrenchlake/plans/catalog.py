@@ -13,9 +13,12 @@ CATALOG_TABLES: dict[str, T.StructType] = {
     "faults": FAULTS, "repairs": REPAIRS, "services": SERVICES, "categories": CATEGORIES,
 }
 # Faults and repairs meet on fault_id in most jobs.  Bucketing both by it with
-# the same bucket count lets Spark join and group them without a shuffle;
-# services are bucketed by car_model, the key they are counted and matched on.
-BUCKET_KEYS = {"faults": "fault_id", "repairs": "fault_id", "services": "car_model"}
+# the same bucket count lets Spark join and group them without a shuffle.
+# Services are not bucketed: their only join key, car_model, is heavily skewed
+# (one model can hold a large share of the rows), and they are only ever
+# counted per model with a map-side combine or matched against broadcast
+# requests.
+BUCKET_KEYS = {"faults": "fault_id", "repairs": "fault_id"}
 DEFAULT_BUCKETS = 64
 
 
@@ -28,12 +31,15 @@ def create_workshop_tables(spark: SparkSession, database: str, root: str,
     """Create the database and its four tables under ``root`` if missing.
 
     ``buckets`` should give buckets of a few hundred megabytes at the
-    expected table size (thousands of buckets for tens of terabytes).
+    expected table size (thousands of buckets for tens of terabytes); 0 makes
+    plain tables, for data where a single fault id may hold a large share of
+    the rows (a bucket cannot be split, while a shuffle join's skewed
+    partitions can).
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/{database}.db'")
     for name, schema in CATALOG_TABLES.items():
         clustered = (f" CLUSTERED BY (`{BUCKET_KEYS[name]}`) INTO {buckets} BUCKETS"
-                     if name in BUCKET_KEYS else "")
+                     if name in BUCKET_KEYS and buckets > 0 else "")
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) "
                   f"USING parquet{clustered} LOCATION '{root}/{database}.db/{name}'")
 

@@ -147,7 +147,9 @@ def append_fault_batches(spark: SparkSession, batch: DataFrame, table_path: str,
     pending = parsed_batches(batch)
     if committed is not None:
         pending = pending.join(committed, "batch_no", "left_anti")
-    (pending.repartition("batch_no").sortWithinPartitions("batch_no")
+    # REBALANCE groups rows by batch for few files per batch, and adaptive
+    # execution splits a batch that is much larger than the others.
+    (pending.hint("rebalance", "batch_no")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_no").parquet(table_path))
     (pending.select("batch_no").distinct().orderBy("batch_no")
