@@ -32,4 +32,4 @@ def read_account_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_account_store(spark: SparkSession, path: str) -> DataFrame:
     """Accounts from whole JSON documents (one object per file).  Each file
     is one task; large stores belong in the JSON-lines form."""
-    return _accounts(spark.read.option("wholetext", True).text(path))
+    return _accounts(spark.read.text(path, wholetext=True))
