@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wrenchlake.functions.numbers import half_up
-from wrenchlake.functions.sizing import bounded_broadcast
+from wrenchlake.functions.sizing import DIMENSION_ROWS, bounded_broadcast, is_bounded
 
 # Brand price factors: premium brands cost more, mainstream brands list price,
 # anything else less; a missing or empty model is priced at list.
@@ -110,12 +110,17 @@ def parts_by_code(parts_requests: DataFrame, rules: DataFrame, prices: DataFrame
     """Exact-code parts (0.9), then same-system parts (0.7), then the first
     two generic parts (0.5), each step skipping parts already listed; top k."""
     req = parts_requests.select("request_id", "fault_code", "car_model")
-    small_rules = bounded_broadcast(rules)
+    # Rows derived from a proven-small rule table are small too: one check.
+    few = is_bounded(rules, DIMENSION_ROWS)
+
+    def small(df):
+        return F.broadcast(df) if few else df
+    small_rules = small(rules)
     coded = req.where(F.col("fault_code").isNotNull() & (F.col("fault_code") != ""))
     exact = coded.join(small_rules.where(F.col("kind") == "code"),
                        F.col("fault_code") == F.col("pattern"))
     exact = _candidate(exact, 1, F.col("ord"), EXACT_CODE)
-    systems = bounded_broadcast(_system_lists(rules))
+    systems = small(_system_lists(rules))
     same = coded.join(systems, F.substring("fault_code", 1, 1) == F.col("_letter"))
     same = _candidate(same, 2, F.col("_pos"), SAME_SYSTEM).join(
         exact.select("request_id", "part_name"), ["request_id", "part_name"], "left_anti")
