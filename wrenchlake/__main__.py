@@ -1,7 +1,7 @@
 """Run one job: ``python -m wrenchlake JOB DATA_DIR [--out PATH] [--show N] [--master URL]``.
 
-With ``--out`` the result is written as Parquet (overwriting); otherwise the
-first rows are printed.  Under spark-submit the cluster settings apply.
+With ``--out`` the result is written as Parquet (``--overwrite`` replaces an
+existing folder); otherwise the first rows are printed.  Under spark-submit the cluster settings apply.
 """
 
 from __future__ import annotations
@@ -23,14 +23,15 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wrenchlake", description=__doc__)
     parser.add_argument("job", choices=sorted(registry))
     parser.add_argument("data_dir", help="folder holding <table>.parquet files")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet (must not exist)")
+    parser.add_argument("--overwrite", action="store_true", help="replace an existing --out")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", help="Spark master for a local run, e.g. local[8]")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     result = registry[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -353,7 +353,7 @@ def account_registration(spark, data_dir):
     """Decides every signup; appends accepted ones, quarantines the rest with a reason."""
     w = _ws(spark, data_dir)
     out = new_work_dir(spark, "account_registration")
-    w.accounts.write.mode("overwrite").parquet(f"{out}/accounts")
+    w.accounts.write.parquet(f"{out}/accounts")
     return PA.register_accounts(spark, w.signups, w.accounts, f"{out}/accounts",
                                 f"{out}/quarantine", f"{out}/outcomes")
 

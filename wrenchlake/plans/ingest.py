@@ -26,12 +26,12 @@ class LoadReport:
     rows_quarantined: int = 0
     orphans: int = 0
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the report as a one-row table (overwriting)."""
+    def save(self, spark: SparkSession, path: str, mode: str = "errorifexists") -> None:
+        """Write the report as a one-row table."""
         spark.createDataFrame([asdict(self)],
                               "table string, rows_read long, rows_written long, "
                               "rows_quarantined long, orphans long"
-                              ).write.mode("overwrite").parquet(path)
+                              ).write.mode(mode).parquet(path)
 
 
 def _observed_rows(df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -62,15 +62,16 @@ def split_fault_records(faults: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_fault_records(spark: SparkSession, faults: DataFrame, database: str, root: str,
-                         quarantine_path: str) -> LoadReport:
+                         quarantine_path: str, quarantine_mode: str = "errorifexists") -> LoadReport:
     """Overwrite the faults table with the clean rows and write the
-    quarantined ones with their reason."""
+    quarantined ones with their reason (an existing quarantine folder is an
+    error unless ``quarantine_mode`` is "overwrite")."""
     create_workshop_tables(spark, database, root)
     counted, read = _observed_rows(faults)
     clean, quarantined = split_fault_records(counted)
     written = overwrite_table(clean, f"`{database}`.`faults`")
     held_rows, held = _observed_rows(quarantined)
-    held_rows.write.mode("overwrite").parquet(quarantine_path)
+    held_rows.write.mode(quarantine_mode).parquet(quarantine_path)
     return LoadReport("faults", read.get["rows"], written, held.get["rows"])
 
 

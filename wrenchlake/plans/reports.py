@@ -15,11 +15,12 @@ EXTENDED_SECTIONS = ["fault_category", "fault_reason", "cost_trend", "car_model"
 
 
 def _write_sections(spark: SparkSession, sections: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write the sections as independent Spark jobs submitted together, so
-    small sections do not leave the cluster idle while another one runs."""
+    """Write the sections (into folders that must not exist yet) as
+    independent Spark jobs submitted together, so small sections do not leave
+    the cluster idle while another one runs."""
     def write(item):
         name, df = item
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
     with ThreadPoolExecutor(max_workers=len(sections)) as pool:
         list(pool.map(write, sections.items()))
     counts = None
@@ -82,16 +83,18 @@ def fault_analysis_report_extended(spark: SparkSession, faults: DataFrame, repai
             df.unpersist()
 
 
-def export_json_lines(spark: SparkSession, df: DataFrame, out_dir: str) -> DataFrame:
+def export_json_lines(spark: SparkSession, df: DataFrame, out_dir: str,
+                      mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as JSON lines (null fields left out) and return the
     written records as text, one per row, in column ``record``."""
-    df.write.mode("overwrite").json(out_dir)
+    df.write.mode(mode).json(out_dir)
     return spark.read.text(out_dir).select(F.col("value").alias("record"))
 
 
-def export_text_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+def export_text_lines(spark: SparkSession, lines: DataFrame, out_dir: str,
+                      mode: str = "errorifexists") -> DataFrame:
     """Write a one-column text DataFrame as lines and read them back."""
-    lines.write.mode("overwrite").text(out_dir)
+    lines.write.mode(mode).text(out_dir)
     return spark.read.text(out_dir)
 
 

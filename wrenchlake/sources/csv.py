@@ -71,7 +71,7 @@ def read_csv_by_header(spark: SparkSession, path: str, table: str) -> DataFrame:
     return _typed(renamed, SCHEMAS[table])
 
 
-def write_csv_by_header(df: DataFrame, path: str, table: str) -> None:
+def write_csv_by_header(df: DataFrame, path: str, table: str, mode: str = "errorifexists") -> None:
     """Write a table as CSV with its Chinese headers and minute-precision times."""
     english = {v: k for k, v in CHINESE_HEADERS[table].items()}
     cols = []
@@ -80,6 +80,6 @@ def write_csv_by_header(df: DataFrame, path: str, table: str) -> None:
         if isinstance(field.dataType, T.TimestampNTZType):
             col = F.date_format(col, "yyyy-MM-dd HH:mm")
         cols.append(col.cast("string").alias(english.get(field.name, field.name)))
-    (df.select(*cols).write.mode("overwrite").option("header", True)
+    (df.select(*cols).write.mode(mode).option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
