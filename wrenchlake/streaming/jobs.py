@@ -9,6 +9,8 @@ same rows.  State lives in the checkpoint folder given by the caller.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +54,28 @@ def read_output(spark: SparkSession, path: str, schema: T.StructType | str) -> D
     return spark.createDataFrame([], schema)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stateful query with ``partitions`` state partitions.
+
+    A streaming query copies the session settings when it starts and keeps
+    its state partition count in the checkpoint for good, so the setting is
+    changed only around ``start()`` and restored at once.  Aggregates keyed
+    by a few categories or months need a handful of partitions, not one per
+    cluster core.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
@@ -77,7 +101,8 @@ def _overwrite_each_batch(out_path: str, finish):
 
 
 def category_count_stream(faults: DataFrame, categories: DataFrame, out_path: str,
-                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                          checkpoint: str, available_now: bool = True,
+                          state_partitions: int | None = 4) -> StreamingQuery:
     """Running fault counts per category; the state is one row per category
     and each batch rewrites the whole (small) result table."""
     counts = (with_category(faults.select("fault_code"), categories)
@@ -85,11 +110,13 @@ def category_count_stream(faults: DataFrame, categories: DataFrame, out_path: st
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_overwrite_each_batch(out_path, lambda b: b)))
-    return _trigger(writer, available_now).start()
+    with _state_partitions(faults.sparkSession, state_partitions):
+        return _trigger(writer, available_now).start()
 
 
 def repair_cost_stream(repairs: DataFrame, out_path: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True,
+                       state_partitions: int | None = 8) -> StreamingQuery:
     """Monthly repair count, mean and total cost kept current.  Late repairs
     update their month: the state is one row per month, so no watermark is
     needed to bound it."""
@@ -105,7 +132,8 @@ def repair_cost_stream(repairs: DataFrame, out_path: str, checkpoint: str,
     writer = (monthly.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_overwrite_each_batch(out_path, finish)))
-    return _trigger(writer, available_now).start()
+    with _state_partitions(repairs.sparkSession, state_partitions):
+        return _trigger(writer, available_now).start()
 
 
 def account_edit_stream(edits: DataFrame, accounts: DataFrame, out_path: str, rejected_path: str,
