@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wrenchlake.functions.numbers import half_up
+from wrenchlake.functions.rows import side_by_side
 from wrenchlake.operators.analysis import (
     CATEGORY_STATS_EXTENDED_SQL, CODE_STATS_DISTINCT_SQL,
     CODE_STATS_WITH_SYMPTOM_SQL, MODEL_STATS_WITH_SERVICES_SQL)
@@ -38,7 +39,7 @@ def overall_stats(faults: DataFrame, repairs: DataFrame) -> DataFrame:
     f = faults.agg(F.count(F.lit(1)).alias("total_faults"))
     r = repairs.agg(F.count(F.lit(1)).alias("total_records"),
                     F.avg(F.col("maintenance_cost").cast("double")).alias("avg_cost"))
-    return f.crossJoin(r)
+    return side_by_side(f, r)
 
 
 OVERALL_STATS_SQL = """
@@ -115,7 +116,7 @@ def cost_dashboard(faults: DataFrame, repairs: DataFrame, code_rows: DataFrame)
     """Totals, true mean cost, code cost extremes and tier counts in one row."""
     tiers = (cost_tiers(repairs).groupBy().pivot("tier", [t for t, _, _ in COST_TIERS])
              .agg(F.first("repair_count")))
-    return (overall_stats(faults, repairs).crossJoin(cost_extremes(code_rows)).crossJoin(tiers)
+    return (side_by_side(overall_stats(faults, repairs), cost_extremes(code_rows), tiers)
             .select("total_faults", "total_records", "avg_cost", "min_code_cost", "max_code_cost",
                     F.col("economy").alias("economy_count"), F.col("medium").alias("medium_count"),
                     F.col("high").alias("high_count")))
@@ -137,7 +138,7 @@ def headline_kpis(extended_stats: DataFrame, model_rows: DataFrame,
                               F.count(F.lit(1)).alias("category_count"))
     models = model_rows.agg(F.count(F.lit(1)).alias("model_count"))
     codes = code_rows.agg(half_up(F.avg("avg_cost"), 0).alias("avg_code_cost"))
-    return cats.crossJoin(models).crossJoin(codes)
+    return side_by_side(cats, models, codes)
 
 
 HEADLINE_KPIS_SQL = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wrenchlake.functions.rows import side_by_side
 from wrenchlake.operators.analysis import FAULT_COLUMNS
 
 REPAIR_COLUMNS = ["maintenance_id", "fault_id", "maintenance_item", "replaced_parts",
@@ -25,16 +26,7 @@ def quality_profile(faults: DataFrame, services: DataFrame, repairs: DataFrame)
     r = repairs.agg(F.count_distinct("maintenance_item").alias("repair_items"),
                     F.avg(F.col("maintenance_cost").cast("double")).alias("avg_cost"),
                     F.max("maintenance_cost").cast("double").alias("max_cost"))
-    return _side_by_side(f, s, r)
-
-
-def _side_by_side(*single_rows: DataFrame) -> DataFrame:
-    """Combine one-row aggregates into one row (each side is a global
-    aggregate, so the product has exactly one row)."""
-    out = single_rows[0]
-    for other in single_rows[1:]:
-        out = out.crossJoin(other)
-    return out
+    return side_by_side(f, s, r)
 
 
 QUALITY_PROFILE_SQL = """
@@ -116,7 +108,7 @@ def data_quality_report(faults: DataFrame, services: DataFrame, repairs: DataFra
     """Profile, integrity, shared models and duplicated ids in one row."""
     shared = common_models(faults, services).agg(F.count(F.lit(1)).alias("common_model_count"))
     dups = duplicate_fault_ids(faults).agg(F.count(F.lit(1)).alias("duplicate_fault_ids"))
-    return _side_by_side(quality_profile(faults, services, repairs),
+    return side_by_side(quality_profile(faults, services, repairs),
                          referential_integrity(repairs, faults), shared, dups)
 
 
