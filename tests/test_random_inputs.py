@@ -45,3 +45,40 @@ def test_strict_time_implies_equal_lenient(spark, parts):
         strict_form = row.t == row.t.strip() and "/" not in row.t
         assert row.s == (real if strict_form else None)
         assert row.l == real
+
+
+MODELS = st.one_of(st.none(), st.sampled_from(["车A", "车B", "车A "]))
+MILEAGE = st.one_of(st.none(), st.integers(0, 40_000).map(lambda m: m - m % 2500))
+fault_rows = st.tuples(st.sampled_from(["F1", "F2", "F3", "F4", "F5"]), st.one_of(st.none(), texts),
+                       MODELS, MILEAGE)
+request_rows = st.tuples(st.one_of(st.none(), texts), MODELS, MILEAGE)
+
+
+def brute_force_tiers(requests, faults):
+    out = set()
+    for rid, (symptom, model, mileage) in enumerate(requests):
+        def tier(f):
+            _, text, f_model, f_mileage = f
+            if symptom is None or text is None or symptom not in text:
+                return None
+            same = model is not None and f_model is not None and model == f_model
+            near = mileage is not None and f_mileage is not None and abs(mileage - f_mileage) < 10_000
+            return 1 if same and near else 2 if same else 3
+        tiers = [(tier(f), f[0]) for f in faults]
+        found = [t for t, _ in tiers if t is not None]
+        if found:
+            best = min(found)
+            out |= {(rid, best, fid) for t, fid in tiers if t is not None and t <= best}
+    return out
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(requests=st.lists(request_rows, min_size=1, max_size=5),
+       faults=st.lists(fault_rows, min_size=1, max_size=10))
+def test_similar_faults_match_brute_force(spark, requests, faults):
+    from wrenchlake.sources.tables import FAULTS, REPAIR_REQUESTS
+
+    q = spark.createDataFrame([(i, m, km, s) for i, (s, m, km) in enumerate(requests)], REPAIR_REQUESTS)
+    f = spark.createDataFrame([(fid, "P0300", text, m, km, None) for fid, text, m, km in faults], FAULTS)
+    got = {(r.request_id, r.tier, r.fault_id) for r in M.similar_faults(q, f).collect()}
+    assert got == brute_force_tiers(requests, faults)
