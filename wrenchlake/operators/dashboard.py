@@ -71,6 +71,7 @@ def cost_histogram(code_rows: DataFrame) -> DataFrame:
     value = F.coalesce(F.col("avg_cost"), F.lit(0.0))
     counts = (code_rows.select(_band_expr(value, COST_BANDS, 1).alias("band"))
               .groupBy("band").agg(F.count(F.lit(1)).alias("code_count")))
+    # counts has one row per band label: at most five rows, whatever the input.
     return (bands.join(F.broadcast(counts), "band", "left")
             .select("band_order", "band",
                     F.coalesce("code_count", F.lit(0)).cast("bigint").alias("code_count")))
@@ -98,6 +99,7 @@ def cost_tiers(repairs: DataFrame, bounds: tuple[float, float] = (500, 1500)) ->
     counts = (repairs.where(F.col("maintenance_cost").isNotNull())
               .select(_band_expr(F.col("maintenance_cost"), tier_bands, 0).alias("tier"))
               .groupBy("tier").agg(F.count(F.lit(1)).alias("repair_count")))
+    # counts has one row per tier label: at most three rows, whatever the input.
     return (tiers.join(F.broadcast(counts), "tier", "left")
             .select("tier", F.coalesce("repair_count", F.lit(0)).cast("bigint").alias("repair_count")))
 
