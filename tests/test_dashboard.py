@@ -58,3 +58,21 @@ def test_tier_bounds_are_parameters(spark):
                                  for i, c in enumerate(["500", "1000", "2000", "2000.01"])], REPAIRS)
     assert {r.tier: r.repair_count for r in D.cost_tiers(rep, (1000, 2000)).collect()} == {
         "economy": 2, "medium": 1, "high": 1}
+
+
+def test_report_json_export_round_trip(spark, scratch):
+    import json
+
+    from tests.conftest import data_root
+    from wrenchlake.operators.analysis import category_stats_extended
+    from wrenchlake.plans.reports import export_json_lines
+    from wrenchlake.sources.tables import Workshop
+
+    w = Workshop(spark, f"{data_root()}/odd")
+    rows = category_stats_extended(w.faults, w.services, w.categories)
+    records = export_json_lines(spark, rows, f"{scratch}/json").collect()
+    parsed = sorted((json.loads(r.record) for r in records), key=lambda d: d["category_name"])
+    want = sorted(({k: v for k, v in r.asDict().items() if v is not None} for r in rows.collect()),
+                  key=lambda d: d["category_name"])
+    assert parsed == want
+    assert len(spark.read.json(f"{scratch}/json").columns) == len(rows.columns)
