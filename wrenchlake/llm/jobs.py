@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from wrenchlake.llm import decontaminate, host_quality, personal_data, secret_links, source_mix
+from wrenchlake.llm import (
+    decontaminate,
+    host_quality,
+    language_id,
+    personal_data,
+    secret_links,
+    source_mix,
+    toxicity,
+)
 from wrenchlake.llm.native import written_out
 
 
@@ -64,3 +72,23 @@ def benchmark_contamination(spark, data_dir):
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         decontaminate.is_contaminated().alias("contaminated"), "near_items")
+
+
+def held_out():
+    """A fifth of the documents, by their id, is never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark, data_dir):
+    """The probability that a document is toxic, learned from the labelled documents."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.train(docs, _table(spark, data_dir, "labels").where(~held_out()))
+    return toxicity.rate_toxicity(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark, data_dir):
+    """The language of every document, learned from those whose language is known."""
+    docs = _table(spark, data_dir, "documents")
+    return language_id.identify(docs, language_id.train(docs.where(~held_out()))).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score")
