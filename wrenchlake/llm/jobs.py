@@ -14,6 +14,7 @@ from wrenchlake.llm import (
     decontaminate,
     host_quality,
     language_id,
+    perplexity,
     personal_data,
     secret_links,
     source_mix,
@@ -92,3 +93,9 @@ def document_languages(spark, data_dir):
     docs = _table(spark, data_dir, "documents")
     return language_id.identify(docs, language_id.train(docs.where(~held_out()))).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def perplexities(spark, data_dir):
+    """How well every document reads to a model of the documents labelled good, and whether to keep it."""
+    trusted = _table(spark, data_dir, "labels").where("quality = 1")
+    return perplexity.rate_quality(_table(spark, data_dir, "documents"), trusted)
