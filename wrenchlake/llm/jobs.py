@@ -14,6 +14,7 @@ from wrenchlake.llm import (
     decontaminate,
     host_quality,
     language_id,
+    ngram_join,
     perplexity,
     personal_data,
     secret_links,
@@ -99,3 +100,8 @@ def perplexities(spark, data_dir):
     """How well every document reads to a model of the documents labelled good, and whether to keep it."""
     trusted = _table(spark, data_dir, "labels").where("quality = 1")
     return perplexity.rate_quality(_table(spark, data_dir, "documents"), trusted)
+
+
+def near_duplicates(spark, data_dir):
+    """Which documents are copies of each other, exactly or nearly."""
+    return ngram_join.similar_documents(_table(spark, data_dir, "documents"))
