@@ -1,9 +1,11 @@
 """Join of documents whose word shingles overlap (Jaccard similarity).
 
-Documents with equal sets are one from the start.  The others meet in cells of a
-hash directory and are compared there: a document's shingles are hashed into
-groups, the group counts are its point, and the summed minima of two points bound
-the overlap from above.  Only pairs whose bound suffices are compared shingle by
+A document's shingles are hashed into groups; the group counts are its point, and
+the summed minima of two points bound the overlap from above.  Documents with
+equal sets are one from the start.  The others meet in cells of a hash directory:
+first with one document of the cell each, then whatever isn't connected yet is
+looked up in small trees over the cell's points, whose nodes hold the largest
+counts below them.  Only pairs whose bound suffices are compared shingle by
 shingle.
 """
 
@@ -20,7 +22,10 @@ from wrenchlake.llm.components import components
 from wrenchlake.session import checkpointed
 
 SHINGLE = 5
-GROUPS = 64
+GROUPS = 128
+MOST = 65535  # a larger count may stand for any number
+BLOCK = 512  # points of one tree
+NODE = 16  # points of one of its leaves
 CELLS, DEPTH = 32, 4  # a pair with similarity 0.8 misses all cells once in 20 million times
 BROADCAST_IDS = 2_000_000  # 8-byte ids
 
@@ -69,7 +74,7 @@ def _describe(batches):
                 cells.append(np.zeros(0, np.int64))
                 continue
             keys.append(int(mixed(items.sum(keepdims=True) ^ np.uint64(len(items))).view(np.int64)[0]))
-            points.append(np.bincount((items >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype(np.uint32).tobytes())
+            points.append(np.bincount((items >> np.uint64(57)).astype(np.int64), minlength=GROUPS).clip(max=MOST).astype(np.uint16).tobytes())
             cells.append(_cells(items))
         ends = np.cumsum([0, *map(len, cells)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
@@ -89,13 +94,45 @@ def enough(common, size_a, size_b):
     return 9 * common >= 4 * (size_a + size_b)
 
 
+def possible(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the summed minima of points allow enough overlap."""
+    common = np.minimum(a, b)
+    return enough(common.sum(-1, dtype=np.int64), a.sum(-1, dtype=np.int64), b.sum(-1, dtype=np.int64)) | (
+        common == MOST).any(-1)
+
+
+def _points(values) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), np.uint16).reshape(-1, GROUPS)
+
+
 def _bound(batches):
     """Pairs whose points allow enough overlap."""
     for rows in batches:
         if rows.num_rows:
-            a, b = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint32).reshape(-1, GROUPS).astype(np.int64)
-                    for c in ("point_a", "point_b"))
-            yield rows.select(["a", "b"]).filter(pa.array(enough(np.minimum(a, b).sum(1), a.sum(1), b.sum(1))))
+            yield rows.select(["a", "b"]).filter(pa.array(possible(_points(rows.column("point_a")), _points(rows.column("point_b")))))
+
+
+def _search(batches):
+    """Look up the points of one block in the tree over another; pairs of different
+    components whose bounds allow enough overlap."""
+    for rows in batches:
+        for row in range(rows.num_rows):
+            ids, parts, points, other_ids, other_parts, others = (rows.column(k)[row].values for k in range(6))
+            ids, parts, other_ids, other_parts = (x.to_numpy() for x in (ids, parts, other_ids, other_parts))
+            points, others = _points(points), _points(others)
+            order = np.argsort(others.sum(1, dtype=np.int64), kind="stable")  # leaves hold points of like size
+            found = []
+            for at in range(0, len(order), NODE):
+                leaf = order[at:at + NODE]
+                top, least = others[leaf].max(0), others[leaf[0]].sum(dtype=np.int64)
+                common = np.minimum(points, top)
+                inside = np.flatnonzero(enough(common.sum(1, dtype=np.int64), points.sum(1, dtype=np.int64), least) | (
+                    common == MOST).any(1))
+                near = possible(points[inside, None], others[None, leaf]) & (parts[inside, None] != other_parts[None, leaf])
+                x, y = np.nonzero(near)
+                found.append(np.stack([ids[inside[x]], other_ids[leaf[y]]], 1))
+            a, b = np.concatenate(found).T if found else np.zeros((2, 0), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
 
 
 def _compare(batches):
@@ -115,12 +152,12 @@ def verified(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFra
     with_side = lambda left, right, name, side: left.join(
         right.select(F.col("doc_id").alias(side), F.col(name).alias(f"{name}_{side}")), side)
     points = described.select("doc_id", "point")
-    possible = checkpointed(with_side(with_side(pairs, points, "point", "a"), points, "point", "b").mapInArrow(
+    near = checkpointed(with_side(with_side(pairs, points, "point", "a"), points, "point", "b").mapInArrow(
         _bound, "a bigint, b bigint"))
-    ids = possible.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = checkpointed(docs.select("doc_id", "text").join(
         bounded_broadcast(ids, BROADCAST_IDS), "doc_id", "semi").mapInArrow(_sets, "doc_id bigint, items binary"))
-    return with_side(with_side(possible, sets, "items", "a"), sets, "items", "b").mapInArrow(
+    return with_side(with_side(near, sets, "items", "a"), sets, "items", "b").mapInArrow(
         _compare, "a bigint, b bigint").distinct()
 
 
@@ -143,24 +180,32 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared = checkpointed(cells.join(crowded.drop("n"), "cell"))
     pairs = shared.where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
     links = checkpointed(verified(pairs, docs, single))
-    rest = open_pairs(shared, components(links)).join(pairs, ["a", "b"], "anti")
+    rest = open_pairs(shared, components(links), single).join(pairs, ["a", "b"], "anti")
     links = links.unionByName(verified(rest, docs, single))
     found = components(links)
     return member.join(found, F.col("first") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
 
 
-def open_pairs(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs (a, b), a > b, that share a cell but aren't connected yet.
+def open_pairs(shared: DataFrame, found: DataFrame, described: DataFrame) -> DataFrame:
+    """Pairs (a, b), a > b, that share a cell, aren't connected yet and may be similar.
 
-    In every cell the largest component so far needs no comparison within itself;
-    the documents outside it are compared with all others of the cell.
+    Documents of a cell are dealt to blocks by size.  Sizes of similar documents
+    differ by a quarter at most, so a block meets blocks of its own and the next
+    size class only.
     """
     placed = checkpointed(shared.select("cell", "doc_id").join(found, F.col("doc_id") == F.col("node"), "left").select(
         "cell", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    largest = placed.groupBy("cell", "component").agg(F.count("*").alias("n")).groupBy("cell").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    mixed_cells = placed.join(largest, "cell")
-    outside = mixed_cells.where("component <> main")
-    return outside.alias("x").join(mixed_cells.alias("y"), "cell").where("x.component <> y.component").select(
-        F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
+    divided = placed.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(
+        "*").alias("n")).where("low < high").select("cell", "n")
+    size_class = F.floor(F.log("n_shingles") / F.log(F.lit(1.2501)))
+    members = placed.join(divided, "cell").join(described.select("doc_id", "point", size_class.alias("size")), "doc_id")
+    blocks = checkpointed(members.groupBy("cell", "size", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK)).alias(
+        "block")).agg(F.collect_list(F.struct("doc_id", "component", "point")).alias("m")))
+    key = F.struct("size", "block")
+    left = blocks.select("cell", F.explode(F.array(F.col("size"), F.col("size") + 1)).alias("meets"), key.alias("k"), "m")
+    right = blocks.select("cell", F.col("size").alias("meets"), key.alias("k"), "m")
+    part = lambda side, name: F.col(f"{side}.m.{name}").alias(f"{side}_{name}")
+    return left.alias("x").join(right.alias("y"), ["cell", "meets"]).where("x.k <= y.k").select(
+        *[part(side, name) for side in "xy" for name in ("doc_id", "component", "point")]).mapInArrow(
+        _search, "a bigint, b bigint").distinct()
