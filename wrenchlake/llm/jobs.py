@@ -14,6 +14,7 @@ from wrenchlake.llm import (
     decontaminate,
     host_quality,
     language_id,
+    line_templates,
     ngram_join,
     perplexity,
     personal_data,
@@ -105,3 +106,8 @@ def perplexities(spark, data_dir):
 def near_duplicates(spark, data_dir):
     """Which documents are copies of each other, exactly or nearly."""
     return ngram_join.similar_documents(_table(spark, data_dir, "documents"))
+
+
+def recurring_lines(spark, data_dir):
+    """Every document without the lines that many documents share."""
+    return line_templates.drop_recurring_lines(_table(spark, data_dir, "documents"))

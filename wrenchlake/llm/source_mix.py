@@ -91,7 +91,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most: float = 3.0) -> DataF
         "d.*", "source_size", "target", "n_docs",
         F.floor(rate + 1e-9).cast("int").alias("base"), F.greatest(rate - F.floor(rate + 1e-9), F.lit(0.0)).alias("p"))
     group = ["source", "source_size", "target"]
-    whole = planned.where("size = 0 or p = 0").select("doc_id", *group, "size", F.col("base").alias("copies"))
+    whole = planned.where("size = 0 or p = 0").select("doc_id", *group, "size", F.when(F.col("size") > 0, F.col("base")).otherwise(0).alias("copies"))
     open_docs = planned.where("size > 0 and p > 0")
     done, level = [whole], 0
     largest = targets.agg(F.max("n_docs")).first()[0] or 0
