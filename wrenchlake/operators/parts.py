@@ -45,13 +45,17 @@ def brand_factor(model):
 
 
 def _priced(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add estimated_cost for (part_name, car_model) rows."""
-    price = bounded_broadcast(prices.select("part_name", F.col("base_cost").cast("double")
+    """Add estimated_cost for (part_name, car_model) rows.
+
+    Prices are multiplied and rounded as decimals: 1.15 at a factor of 1.5 is
+    1.725 and rounds up, which a binary fraction just below it would not.
+    """
+    price = bounded_broadcast(prices.select("part_name", F.col("base_cost").cast("decimal(12,2)")
                                             .alias("_base")).dropDuplicates(["part_name"]))
     return (rows.join(price, "part_name", "left")
             .withColumn("estimated_cost",
-                        half_up(F.coalesce("_base", F.lit(DEFAULT_PART_PRICE))
-                                * brand_factor(F.col("car_model")), 2))
+                        F.round(F.coalesce("_base", F.lit(DEFAULT_PART_PRICE).cast("decimal(12,2)"))
+                                * brand_factor(F.col("car_model")).cast("decimal(2,1)"), 2).cast("double"))
             .drop("_base"))
 
 
@@ -75,8 +79,8 @@ def _factor_sql(model: str) -> str:
 
 
 def _price_sql(model: str, part: str) -> str:
-    return (f"round(coalesce((SELECT base_cost::DOUBLE FROM part_prices pp WHERE pp.part_name = {part}), 100.0)"
-            f" * {_factor_sql(model)}, 2)")
+    return (f"round(coalesce((SELECT base_cost::DECIMAL(12,2) FROM part_prices pp WHERE pp.part_name = {part}), 100.00::DECIMAL(12,2))"
+            f" * ({_factor_sql(model)})::DECIMAL(2,1), 2)::DOUBLE")
 
 
 PRICE_PARTS_SQL = f"""
