@@ -88,7 +88,7 @@ def test_bucketed_catalog_joins_without_shuffle(spark, scratch):
     from wrenchlake.sources.tables import CatalogWorkshop, Workshop
 
     w = Workshop(spark, f"{data_root()}/sf0.001")
-    counts = I.load_workshop_snapshot(spark, w.faults, w.repairs, w.services, "ws_bucketed", scratch)
+    counts = I.load_workshop_snapshot(spark, w.faults, w.repairs, w.services, "ws_bucketed", scratch, buckets=8)
     assert {r.table_name: r.rows_loaded for r in counts.collect()} == {
         "faults": w.faults.count(), "repairs": w.repairs.count(), "services": w.services.count()}
     c = CatalogWorkshop(spark, "ws_bucketed")
@@ -181,3 +181,50 @@ def test_plain_catalog_without_buckets(spark, scratch):
     C.create_workshop_tables(spark, "ws_bucket_check", f"{scratch}/b", buckets=16)
     assert C.bucketing(spark, "ws_bucket_check.repairs") == (["fault_id"], 16)
     assert C.bucketing(spark, "ws_bucket_check.services") is None
+
+
+def test_conflicting_versions_are_quarantined_once(spark):
+    row = ("F1", "P0300", "a", "m", 1, T(2024, 1, 1))
+    other = (*row[:4], 2, row[5])
+    _, held = I.split_fault_records(spark.createDataFrame([row, row, row, other], FAULTS))
+    assert sorted(r.mileage for r in held.collect()) == [1, 2]
+
+
+def test_batches_are_appended_in_order(spark, scratch, monkeypatch):
+    batch = spark.createDataFrame([(n, f"F{n}{k}", "P0300", None, "m", 1, "2024-01-01 10:00") for n in (3, 1, 2)
+                                   for k in range(2)], "batch_no int, fault_id string, fault_code string, "
+                                  "fault_phenomenon string, car_model string, mileage int, fault_time string")
+    table, log = f"{scratch}/faults", f"{scratch}/log"
+    assert I.append_fault_batches(spark, batch.limit(0), table, log).count() == 0
+
+    class Stopped(Exception):
+        pass
+
+    real, calls = I.F.current_timestamp, []
+
+    def stop_at_third():
+        calls.append(1)
+        if len(calls) == 3:
+            raise Stopped
+        return real()
+
+    monkeypatch.setattr(I.F, "current_timestamp", stop_at_third)
+    try:
+        I.append_fault_batches(spark, batch, table, log)
+    except Stopped:
+        pass
+    monkeypatch.undo()
+    assert {r.batch_no for r in spark.read.parquet(log).collect()} == {1, 2}
+    assert I.append_fault_batches(spark, batch, table, log).count() == 6
+    late = batch.unionByName(batch.limit(1).selectExpr("2 batch_no", "'F99' fault_id", *batch.columns[2:]))
+    assert I.append_fault_batches(spark, late, table, log).count() == 6
+    assert [r.fault_id for r in I.late_rows(spark, late, table, log).collect()] == ["F99"]
+
+
+def test_a_later_load_leaves_an_earlier_result_alone(spark):
+    from wrenchlake import jobs
+
+    loaded = jobs.ingest_fault_records(spark, f"{data_root()}/sf0.001")
+    before = loaded.count()
+    jobs.load_workshop_snapshot(spark, f"{data_root()}/sf0.01").collect()
+    assert loaded.count() == before

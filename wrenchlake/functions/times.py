@@ -50,3 +50,9 @@ def epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00 of a zone-less time, as a double."""
     return (F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
             .cast("double") / 1e6)
+
+
+def year_month(time: Column) -> Column:
+    """The calendar month of a zone-less time as yyyy-MM, without passing through
+    the session's time zone."""
+    return F.substring(time.cast("string"), 1, 7)

@@ -15,6 +15,7 @@ from wrenchlake.operators import analysis as A
 from wrenchlake.operators import approx as AP
 from wrenchlake.operators import dashboard as D
 from wrenchlake.operators import history as H
+from wrenchlake.operators import intervals as IV
 from wrenchlake.operators import matching as M
 from wrenchlake.operators import parts as P
 from wrenchlake.operators import patterns as PT
@@ -31,7 +32,6 @@ from wrenchlake.streaming import jobs as S
 # Parameters of the dashboard views.
 ACTIVE_DAY = "2024-12-30"
 HISTORY_FILTER = {"car": "大众", "status": "completed", "days": 30, "as_of": "2024-12-31"}
-DATABASE = "workshop"
 
 
 def _ws(spark: SparkSession, data_dir: str) -> Workshop:
@@ -425,45 +425,51 @@ def export_report_json(spark, data_dir):
     return RP.export_json_lines(spark, category_stats_extended(spark, data_dir), f"{out}/categories")
 
 
+def _database(root):
+    """A database of its own for the run that works in ``root``, so that no other
+    load can change what this one returned."""
+    return "workshop_" + root.rpartition("-")[2]
+
+
 def setup_workshop_catalog(spark, data_dir):
     """Creates the workshop tables if missing and seeds the category dimension."""
     root = new_work_dir(spark, "setup_workshop_catalog")
-    C.create_workshop_tables(spark, DATABASE, root)
-    return C.seed_categories(spark, DATABASE, _ws(spark, data_dir).categories)
+    C.create_workshop_tables(spark, _database(root), root)
+    return C.seed_categories(spark, _database(root), _ws(spark, data_dir).categories)
 
 
 def load_workshop_snapshot(spark, data_dir):
     """Loads the three raw tables over their catalog tables; returns row counts."""
     w = _ws(spark, data_dir)
     root = new_work_dir(spark, "load_workshop_snapshot")
-    return I.load_workshop_snapshot(spark, w.faults, w.repairs, w.services, DATABASE, root)
+    return I.load_workshop_snapshot(spark, w.faults, w.repairs, w.services, _database(root), root)
 
 
 def ingest_fault_records(spark, data_dir):
     """Loads clean faults, quarantining conflicting and undated ones."""
     w = _ws(spark, data_dir)
     root = new_work_dir(spark, "ingest_fault_records")
-    report = I.ingest_fault_records(spark, w.faults, DATABASE, root, f"{root}/quarantine")
+    report = I.ingest_fault_records(spark, w.faults, _database(root), root, f"{root}/quarantine")
     report.save(spark, f"{root}/load_report")
-    return spark.table(f"`{DATABASE}`.`faults`")
+    return spark.table(f"`{_database(root)}`.`faults`")
 
 
 def ingest_repair_records(spark, data_dir):
     """Loads distinct repairs, keeping and counting orphans."""
     w = _ws(spark, data_dir)
     root = new_work_dir(spark, "ingest_repair_records")
-    report = I.ingest_repair_records(spark, w.repairs, w.faults, DATABASE, root)
+    report = I.ingest_repair_records(spark, w.repairs, w.faults, _database(root), root)
     report.save(spark, f"{root}/load_report")
-    return spark.table(f"`{DATABASE}`.`repairs`")
+    return spark.table(f"`{_database(root)}`.`repairs`")
 
 
 def ingest_service_records(spark, data_dir):
     """Loads services as they are."""
     w = _ws(spark, data_dir)
     root = new_work_dir(spark, "ingest_service_records")
-    report = I.ingest_service_records(spark, w.services, DATABASE, root)
+    report = I.ingest_service_records(spark, w.services, _database(root), root)
     report.save(spark, f"{root}/load_report")
-    return spark.table(f"`{DATABASE}`.`services`")
+    return spark.table(f"`{_database(root)}`.`services`")
 
 
 def parse_fault_times(spark, data_dir):
@@ -530,3 +536,10 @@ def model_part_affinity(spark, data_dir):
     w = _ws(spark, data_dir)
     return PT.model_part_affinity(w.faults, w.repairs)
 
+
+def service_intervals(spark, data_dir):
+    """Kilometres between services per car model; negative ones go to a review table."""
+    services = _ws(spark, data_dir).services
+    out = new_work_dir(spark, "service_intervals")
+    IV.negative_intervals(services).write.parquet(f"{out}/negative_intervals")
+    return IV.service_intervals(services)

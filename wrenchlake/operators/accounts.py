@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wrenchlake.functions.text import full_match
+from wrenchlake.functions.times import year_month
 from wrenchlake.functions.labels import EMPLOYEE_LABEL, NEVER_LOGGED_IN, USER_LABEL
 from wrenchlake.sources.tables import ACCOUNTS
 
@@ -64,7 +65,7 @@ def registration_trend(accounts: DataFrame) -> DataFrame:
     """Accounts created per month and the running total.  The running sum is a
     window over the monthly rows only (one row per month)."""
     monthly = (accounts.where(F.col("created_at").isNotNull())
-               .groupBy(F.date_format("created_at", "yyyy-MM").alias("month"))
+               .groupBy(year_month(F.col("created_at")).alias("month"))
                .agg(F.count(F.lit(1)).alias("new_accounts")))
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return monthly.withColumn("cumulative_accounts", F.sum("new_accounts").over(running))
@@ -189,22 +190,21 @@ SELECT a.username, a.role, coalesce(l.real_name, a.real_name) AS real_name,
 FROM user_accounts a LEFT JOIN l ON a.username = l.username"""
 
 
+# Zone-less times are written as stored, whatever the session's time zone.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def accounts_json(accounts: DataFrame) -> DataFrame:
     """username and a JSON record of the other fields (nulls kept, times as
     yyyy-MM-ddTHH:mm:ss.ffffff)."""
-    fmt = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     record = F.struct("role", "real_name", "phone", "email",
-                      F.date_format("created_at", fmt).alias("created_at"),
-                      F.date_format("last_login", fmt).alias("last_login"))
+                      "created_at", "last_login")
     return accounts.select("username",
-                           F.to_json(record, {"ignoreNullFields": "false"}).alias("record"))
+                           F.to_json(record, JSON_OPTIONS).alias("record"))
 
 
 def account_documents(accounts: DataFrame) -> DataFrame:
     """One JSON document per account, keyed by username, as text lines."""
-    fmt = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     record = F.struct("role", "real_name", "phone", "email",
-                      F.date_format("created_at", fmt).alias("created_at"),
-                      F.date_format("last_login", fmt).alias("last_login"))
-    return accounts.select(F.to_json(F.create_map("username", record),
-                                     {"ignoreNullFields": "false"}).alias("value"))
+                      "created_at", "last_login")
+    return accounts.select(F.to_json(F.create_map("username", record), JSON_OPTIONS).alias("value"))

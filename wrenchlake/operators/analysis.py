@@ -17,6 +17,7 @@ from wrenchlake.functions.categories import (
     with_known_category)
 from wrenchlake.functions.numbers import half_up, mean_of_sum
 from wrenchlake.functions.sizing import bounded_broadcast
+from wrenchlake.functions.times import year_month
 
 FAULT_COLUMNS = ["fault_id", "fault_code", "fault_phenomenon", "car_model",
                  "mileage", "fault_time"]
@@ -234,7 +235,7 @@ SELECT g.*, r.fault_reason FROM g JOIN r
 def monthly_cost_trend(repairs: DataFrame) -> DataFrame:
     """Per calendar month of the repair time: count, mean and total cost."""
     return (repairs
-            .groupBy(F.date_format("maintenance_time", "yyyy-MM").alias("year_month"))
+            .groupBy(year_month(F.col("maintenance_time")).alias("year_month"))
             .agg(F.count(F.lit(1)).alias("maintenance_count"),
                  F.sum("maintenance_cost").alias("_sum"),
                  F.count("maintenance_cost").alias("_n"))

@@ -16,11 +16,11 @@ def approx_models_per_code(faults: DataFrame, lg_k: int = 14) -> DataFrame:
     stay in the sketch's exact list mode, so codes seen with a handful of
     models are not disturbed by bucket collisions.  Sketches merge map-side,
     so a code holding a large share of the rows costs one small sketch per
-    partition.
+    partition.  Sketches pass over empty text, so models carry a prefix.
     """
     return faults.groupBy("fault_code").agg(
         F.count(F.lit(1)).alias("fault_rows"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("car_model", lg_k)), F.lit(0))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "car_model"), lg_k)), F.lit(0))
         .cast("bigint").alias("approx_models"))
 
 

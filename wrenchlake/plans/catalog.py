@@ -19,7 +19,6 @@ CATALOG_TABLES: dict[str, T.StructType] = {
 # counted per model with a map-side combine or matched against broadcast
 # requests.
 BUCKET_KEYS = {"faults": "fault_id", "repairs": "fault_id"}
-DEFAULT_BUCKETS = 64
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -27,14 +26,14 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def create_workshop_tables(spark: SparkSession, database: str, root: str,
-                           buckets: int = DEFAULT_BUCKETS) -> None:
+                           buckets: int = 0) -> None:
     """Create the database and its four tables under ``root`` if missing.
 
-    ``buckets`` should give buckets of a few hundred megabytes at the
-    expected table size (thousands of buckets for tens of terabytes); 0 makes
-    plain tables, for data where a single fault id may hold a large share of
-    the rows (a bucket cannot be split, while a shuffle join's skewed
-    partitions can).
+    Plain tables are written without a shuffle by as many tasks as the input
+    has.  ``buckets`` clusters faults and repairs for joins without a shuffle;
+    it should give buckets of a few hundred megabytes at the expected table size
+    (thousands of buckets for tens of terabytes), and suits data where no single
+    fault id holds a large share of the rows: a bucket cannot be split.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/{database}.db'")
     for name, schema in CATALOG_TABLES.items():

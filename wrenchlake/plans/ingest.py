@@ -44,7 +44,7 @@ def split_fault_records(faults: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined) faults.
 
     Identical rows collapse to one.  An id with several distinct versions is a
-    conflict and all its rows are quarantined; a remaining row without a time
+    conflict and all its versions are quarantined; a remaining row without a time
     is quarantined as missing_time.  Versions are counted with aggregates
     (identical rows first, then per id), so a hot id never lands whole in one
     task.
@@ -54,19 +54,20 @@ def split_fault_records(faults: DataFrame) -> tuple[DataFrame, DataFrame]:
     labelled = versions.join(per_id, "fault_id")
     single = labelled.where(F.col("_versions") == 1)
     clean = single.where(F.col("fault_time").isNotNull()).select(*FAULT_COLUMNS)
-    conflicts = (faults.join(per_id.where(F.col("_versions") > 1), "fault_id", "left_semi")
-                 .select(*FAULT_COLUMNS).withColumn("reason", F.lit("conflicting_id")))
+    conflicts = (labelled.where(F.col("_versions") > 1).select(*FAULT_COLUMNS)
+                 .withColumn("reason", F.lit("conflicting_id")))
     undated = (single.where(F.col("fault_time").isNull()).select(*FAULT_COLUMNS)
                .withColumn("reason", F.lit("missing_time")))
     return clean, conflicts.unionByName(undated)
 
 
 def ingest_fault_records(spark: SparkSession, faults: DataFrame, database: str, root: str,
-                         quarantine_path: str, quarantine_mode: str = "errorifexists") -> LoadReport:
+                         quarantine_path: str, quarantine_mode: str = "errorifexists",
+                         buckets: int = 0) -> LoadReport:
     """Overwrite the faults table with the clean rows and write the
     quarantined ones with their reason (an existing quarantine folder is an
     error unless ``quarantine_mode`` is "overwrite")."""
-    create_workshop_tables(spark, database, root)
+    create_workshop_tables(spark, database, root, buckets)
     counted, read = _observed_rows(faults)
     clean, quarantined = split_fault_records(counted)
     written = overwrite_table(clean, f"`{database}`.`faults`")
@@ -76,10 +77,10 @@ def ingest_fault_records(spark: SparkSession, faults: DataFrame, database: str,
 
 
 def ingest_repair_records(spark: SparkSession, repairs: DataFrame, faults: DataFrame,
-                          database: str, root: str) -> LoadReport:
+                          database: str, root: str, buckets: int = 0) -> LoadReport:
     """Overwrite the repairs table with the distinct repair rows; orphans are
     kept and counted."""
-    create_workshop_tables(spark, database, root)
+    create_workshop_tables(spark, database, root, buckets)
     counted, read = _observed_rows(repairs)
     distinct = counted.select(*REPAIR_COLUMNS).distinct()
     written = overwrite_table(distinct, f"`{database}`.`repairs`")
@@ -89,18 +90,19 @@ def ingest_repair_records(spark: SparkSession, repairs: DataFrame, faults: DataF
 
 
 def ingest_service_records(spark: SparkSession, services: DataFrame, database: str,
-                           root: str) -> LoadReport:
+                           root: str, buckets: int = 0) -> LoadReport:
     """Overwrite the services table with the rows exactly as read."""
-    create_workshop_tables(spark, database, root)
+    create_workshop_tables(spark, database, root, buckets)
     written = overwrite_table(services, f"`{database}`.`services`")
     return LoadReport("services", written, written)
 
 
 def load_workshop_snapshot(spark: SparkSession, faults: DataFrame, repairs: DataFrame,
-                           services: DataFrame, database: str, root: str) -> DataFrame:
+                           services: DataFrame, database: str, root: str,
+                           buckets: int = 0) -> DataFrame:
     """Overwrite faults, repairs and services with the raw rows, as they are,
     and return the row count of each table read back from the catalog."""
-    create_workshop_tables(spark, database, root)
+    create_workshop_tables(spark, database, root, buckets)
     for name, df in (("faults", faults), ("repairs", repairs), ("services", services)):
         overwrite_table(df, f"`{database}`.`{name}`")
     return table_counts(spark, database, ["faults", "repairs", "services"])
@@ -138,32 +140,43 @@ def append_fault_batches(spark: SparkSession, batch: DataFrame, table_path: str,
                          commit_log: str) -> DataFrame:
     """Append the parsed batches to a faults table partitioned by batch_no.
 
-    Each batch lands in its own partition, written with dynamic partition
-    overwrite, so re-running a batch replaces it instead of adding it twice.
-    Committed batch numbers are recorded in ``commit_log`` after the write;
-    a restarted run skips them and redoes only the rest, in batch order.
-    Returns the rows of the table.
+    Batches are written and recorded in ``commit_log`` one after another, in
+    batch order, so a stopped run leaves the first k batches and nothing else
+    that counts.  Each batch replaces its own partition: one that was written but
+    not recorded is written again, not added twice.  Returns the rows of the
+    table; ``late_rows`` finds rows that came under a number already recorded.
     """
-    committed = _committed_batches(spark, commit_log)
-    pending = parsed_batches(batch)
-    if committed is not None:
-        pending = pending.join(committed, "batch_no", "left_anti")
-    # REBALANCE groups rows by batch for few files per batch, and adaptive
-    # execution splits a batch that is much larger than the others.
-    (pending.hint("rebalance", "batch_no")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_no").parquet(table_path))
-    (pending.select("batch_no").distinct().orderBy("batch_no")
-     .withColumn("committed_at", F.current_timestamp())
-     .write.mode("append").parquet(commit_log))
-    return spark.read.parquet(table_path).select(*BATCH_COLUMNS)
-
-
-def _committed_batches(spark: SparkSession, commit_log: str):
-    """Batch numbers already committed, or None on a first run."""
+    done = _committed_batches(spark, commit_log)
+    parsed = parsed_batches(batch)
+    numbers = {r.batch_no for r in batch.select("batch_no").distinct().collect()}
+    for number in sorted(numbers - done):
+        (parsed.where(F.col("batch_no") == number)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_no").parquet(table_path))
+        (spark.range(1).select(F.lit(number).cast("int").alias("batch_no"),
+                               F.current_timestamp().alias("committed_at"))
+         .write.mode("append").parquet(commit_log))
+    if not path_exists(spark, table_path):
+        return parsed.limit(0)
+    return spark.read.schema(parsed.schema).parquet(table_path).select(*BATCH_COLUMNS)
+
+
+def late_rows(spark: SparkSession, batch: DataFrame, table_path: str, commit_log: str) -> DataFrame:
+    """Rows of ``batch`` whose batch is recorded as appended but that the table
+    doesn't hold: they arrived after their batch and need a new number."""
+    parsed = parsed_batches(batch)
+    done = _committed_batches(spark, commit_log)
+    if not done:
+        return parsed.limit(0)
+    stored = spark.read.schema(parsed.schema).parquet(table_path).select(*BATCH_COLUMNS)
+    return parsed.select(*BATCH_COLUMNS).where(F.col("batch_no").isin(*done)).exceptAll(stored)
+
+
+def _committed_batches(spark: SparkSession, commit_log: str) -> set[int]:
+    """Batch numbers already appended; none on a first run."""
     if not path_exists(spark, commit_log):
-        return None
-    return spark.read.parquet(commit_log).select("batch_no").distinct()
+        return set()
+    return {r.batch_no for r in spark.read.parquet(commit_log).select("batch_no").distinct().collect()}
 
 
 # Reference SQL (DuckDB) for the rows each load returns.

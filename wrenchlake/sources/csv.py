@@ -78,7 +78,7 @@ def write_csv_by_header(df: DataFrame, path: str, table: str, mode: str = "error
     for field in df.schema.fields:
         col = F.col(field.name)
         if isinstance(field.dataType, T.TimestampNTZType):
-            col = F.date_format(col, "yyyy-MM-dd HH:mm")
+            col = F.substring(col.cast("string"), 1, 16)
         cols.append(col.cast("string").alias(english.get(field.name, field.name)))
     (df.select(*cols).write.mode(mode).option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -20,6 +20,7 @@ from wrenchlake.functions.categories import with_category
 from wrenchlake.session import is_directory, path_exists
 from wrenchlake.sources.tables import SCHEMAS, table_path
 from wrenchlake.functions.numbers import mean_of_sum
+from wrenchlake.functions.times import year_month
 from wrenchlake.operators.accounts import (
     ACCOUNT_PROFILE_MERGE_SQL, PROFILE_FIELDS, apply_profile_changes, latest_profile_changes)
 from wrenchlake.operators.analysis import CLASSIFY_CODES_SQL, MONTHLY_COST_TREND_SQL
@@ -120,7 +121,7 @@ def repair_cost_stream(repairs: DataFrame, out_path: str, checkpoint: str,
     """Monthly repair count, mean and total cost kept current.  Late repairs
     update their month: the state is one row per month, so no watermark is
     needed to bound it."""
-    monthly = (repairs.groupBy(F.date_format("maintenance_time", "yyyy-MM").alias("year_month"))
+    monthly = (repairs.groupBy(year_month(F.col("maintenance_time")).alias("year_month"))
                .agg(F.count(F.lit(1)).alias("maintenance_count"),
                     F.sum("maintenance_cost").alias("_sum"),
                     F.count("maintenance_cost").alias("_n")))
