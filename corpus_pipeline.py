@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from wrenchlake.functions.sizing import bounded_broadcast
 from wrenchlake.llm import decontaminate, jobs, line_templates, ngram_join, source_mix, toxicity
-from wrenchlake.session import new_work_dir
+from wrenchlake.session import checkpointed, new_work_dir
 
 DROPPED_IDS = 2_000_000  # 8-byte ids that may be sent to every task
 
 
 def _without(docs, dropped):
-    """The documents whose id isn't among ``dropped``; texts aren't moved while those are few."""
-    return docs.join(bounded_broadcast(dropped.select("doc_id").distinct(), DROPPED_IDS), "doc_id", "anti").select(docs.columns)
+    """The documents whose id isn't among ``dropped``; texts aren't moved while those are few.
+
+    The ids are stored first: counting them must not judge every text twice.
+    """
+    ids = checkpointed(dropped.select("doc_id").distinct())
+    return docs.join(bounded_broadcast(ids, DROPPED_IDS), "doc_id", "anti").select(docs.columns)
 
 
 def drop_toxic(spark, docs, data_dir):

@@ -63,13 +63,12 @@ def test_plain_secrets(spark):
         assert got[i] == by_hand(t, SECRET), t
 
 
-def test_context_reveals_identifiers_of_unknown_form(spark):
-    rows = [(i, f"she said call +49 30 5551{i:03d} soon") for i in range(9)]
-    rows += [(20 + i, f"write to desk jo{i}.k1@mail.example now") for i in range(9)]
-    rows += [(40, "write to desk jo77.k1@mail now"), (41, "room b1234567 is free")]
+def test_context_reveals_identifiers_that_no_pattern_knows(spark):
+    rows = [(i, f"log in at host 10.0.{i}.1 today") for i in range(9)]
+    rows += [(20, "log in at host 10.0.900.1 today"), (21, "see chapter 10.0.900.2 there"), (22, "room b1234567 is free")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = {r.doc_id: [(s.start, s.end) for s in r.revealed] for r in find_personal_data(docs).collect()}
-    assert got[41] == [] and got[1] == []
+    assert got[20] == [(15, 25)] and got[21] == got[22] == got[1] == []
 
 
 def test_weak_parts_are_reported_only_together(spark):
