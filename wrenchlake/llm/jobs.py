@@ -52,8 +52,10 @@ def source_mixture(spark, data_dir):
 
 def _span_counts(found: DataFrame, spans: str, kinds: dict, everything) -> DataFrame:
     """Counts by kind, a digest of the spans found by pattern, and all spans written out."""
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in kinds]
-    return found.select("doc_id", *counts, F.sha2(written_out(F.col(spans), [*kinds]), 256).alias("base_sha256"),
+    def count(kind):
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, kinds), F.sha2(written_out(F.col(spans), [*kinds]), 256).alias("base_sha256"),
                         everything.alias("spans"))
 
 
