@@ -8,7 +8,7 @@ from tests.conftest import data_root
 from wrenchlake.operators import analysis as A
 from wrenchlake.operators import dashboard as D
 from wrenchlake.operators import recommend as R
-from wrenchlake.operators.matching import similar_faults
+from wrenchlake.operators.matching import match_requests
 from wrenchlake.sources.tables import Workshop
 
 
@@ -36,7 +36,7 @@ def test_histogram_counts_add_up(spark):
 
 def test_scores_within_range_and_ranks_dense(spark):
     w = odd(spark)
-    ranked = R.rank_solutions(R.solution_stats(similar_faults(w.repair_requests, w.faults), w.repairs))
+    ranked = R.rank_solutions(R.solution_stats(match_requests(w.repair_requests, w.faults), w.repairs))
     rows = ranked.collect()
     assert rows and all(30 <= r.comprehensive_score <= 100 for r in rows)
     per_request = {}

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from tests.test_matching import T0, faults, requests
 from wrenchlake.operators import recommend as R
-from wrenchlake.operators.matching import similar_faults
+from wrenchlake.operators.matching import match_requests
 from wrenchlake.sources.tables import REPAIRS, SERVICES
 
 STATS = ("request_id long, maintenance_item string, replaced_parts string, solution_count long, "
@@ -47,9 +47,9 @@ def test_confidence(spark):
     rep = spark.createDataFrame([("M1", "F1", "换件", "火花塞", Decimal("100.00"), T0, "completed", None)],
                                 REPAIRS)
     q = requests(spark, [(1, "车A", 100, "抖动"), (2, "车A", 100, "无")])
-    sim = similar_faults(q, f)
-    ranked = R.rank_solutions(R.solution_stats(sim, rep))
-    got = {r.request_id: r.confidence_score for r in R.recommendation_confidence(q, sim, ranked).collect()}
+    matches = match_requests(q, f)
+    ranked = R.rank_solutions(R.solution_stats(matches, rep))
+    got = {r.request_id: r.confidence_score for r in R.recommendation_confidence(q, matches, ranked).collect()}
     assert got == {1: 0.19, 2: 0.3}
 
 

@@ -263,7 +263,7 @@ def match_services(spark, data_dir):
 def solution_stats(spark, data_dir):
     """Repair solutions used on each request's similar faults, with counts and costs."""
     w = _ws(spark, data_dir)
-    return R.solution_stats(M.similar_faults(w.repair_requests, w.faults), w.repairs)
+    return R.solution_stats(M.match_requests(w.repair_requests, w.faults), w.repairs)
 
 
 def rank_solutions(spark, data_dir):
@@ -285,9 +285,9 @@ def parts_from_history(spark, data_dir):
 def recommendation_confidence(spark, data_dir):
     """Confidence of each request's answer from its matches and solutions."""
     w = _ws(spark, data_dir)
-    similar = M.similar_faults(w.repair_requests, w.faults)
-    ranked = R.rank_solutions(R.solution_stats(similar, w.repairs))
-    return R.recommendation_confidence(w.repair_requests, similar, ranked)
+    matches = M.match_requests(w.repair_requests, w.faults)
+    ranked = R.rank_solutions(R.solution_stats(matches, w.repairs))
+    return R.recommendation_confidence(w.repair_requests, matches, ranked)
 
 
 def fallback_recommendations(spark, data_dir):

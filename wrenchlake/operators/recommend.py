@@ -15,8 +15,8 @@ from wrenchlake.functions.numbers import half_up, mean_of_sum
 from wrenchlake.functions.times import epoch_seconds
 from wrenchlake.session import checkpointed
 from wrenchlake.operators.matching import (
-    MATCH_STRICT_FAULTS_SQL, MATCH_SYMPTOM_FAULTS_SQL, SIMILAR_FAULTS_SQL, match_services,
-    similar_faults, strict_else_symptom_faults)
+    MATCH_STRICT_FAULTS_SQL, MATCH_SYMPTOM_FAULTS_SQL, SIMILAR_FAULTS_SQL, Matches, match_requests,
+    match_services)
 
 # The fixed answer for a request that cannot be matched (missing model,
 # mileage or symptom): a diagnosis check.
@@ -69,26 +69,34 @@ def _repairs_per_solution(repairs: DataFrame, *, drop_null_keys: bool) -> DataFr
                  F.count("maintenance_time").alias("_time_n")))
 
 
-def _solutions(matched: DataFrame, repairs: DataFrame, *, drop_null_keys: bool) -> DataFrame:
+def _merged(solutions: DataFrame, key: str) -> DataFrame:
+    """Combined repairs merged per (``key``, item, parts)."""
+    return solutions.groupBy(key, "maintenance_item", "replaced_parts").agg(
+        F.sum("_n").alias("_n"), F.sum("_cost_sum").alias("_cost_sum"), F.sum("_cost_n").alias("_cost_n"),
+        F.min("_cost_min").alias("_cost_min"), F.max("_cost_max").alias("_cost_max"),
+        F.min("_first").alias("_first"),
+        F.sum("_time_sum").alias("_time_sum"), F.sum("_time_n").alias("_time_n"))
+
+
+def _solutions(matches: Matches, repairs: DataFrame, *, drop_null_keys: bool) -> DataFrame:
     """Per (request, item, parts): merged counts over the matched faults.
 
-    ``matched`` lists each (request_id, fault_id) once, as the matching
-    operators return it, so no de-duplicating shuffle of the pairs is needed.
+    Faults that match by symptom alone are merged per phenomenon and then per
+    symptom; requests receive the finished result of their symptom.
     """
-    ids = matched.select("request_id", "fault_id")
-    return (ids.join(_repairs_per_solution(repairs, drop_null_keys=drop_null_keys), "fault_id")
-            .groupBy("request_id", "maintenance_item", "replaced_parts")
-            .agg(F.sum("_n").alias("solution_count"),
-                 F.sum("_cost_sum").alias("_cost_sum"), F.sum("_cost_n").alias("_cost_n"),
-                 F.min("_cost_min").alias("_cost_min"), F.max("_cost_max").alias("_cost_max"),
-                 F.min("_first").alias("first_occurrence"),
-                 F.sum("_time_sum").alias("_time_sum"), F.sum("_time_n").alias("_time_n")))
-
-
-def solution_stats(similar: DataFrame, repairs: DataFrame) -> DataFrame:
-    """Repair solutions used on each request's similar faults (``similar``
-    as returned by ``similar_faults``: each request and fault once)."""
-    return _solutions(similar, repairs, drop_null_keys=True).select(
+    per_fault = _repairs_per_solution(repairs, drop_null_keys=drop_null_keys)
+    own = _merged(matches.pairs.select("request_id", "fault_id").join(per_fault, "fault_id"), "request_id")
+    per_phenomenon = _merged(matches.plain.join(per_fault, "fault_id"), "fault_phenomenon")
+    per_symptom = _merged(
+        per_phenomenon.join(matches.phenomena, "fault_phenomenon").drop("fault_phenomenon")
+        .unionByName(matches.mixed.join(per_fault, "fault_id").drop("fault_id")), "symptom")
+    return own.unionByName(matches.sharing.join(per_symptom, "symptom").drop("symptom")).withColumnsRenamed(
+        {"_n": "solution_count", "_first": "first_occurrence"})
+
+
+def solution_stats(matches: Matches, repairs: DataFrame) -> DataFrame:
+    """Repair solutions used on each request's similar faults."""
+    return _solutions(matches, repairs, drop_null_keys=True).select(
         "request_id", "maintenance_item", "replaced_parts", "solution_count",
         mean_of_sum(F.col("_cost_sum"), F.col("_cost_n")).alias("avg_cost"),
         F.col("_cost_min").cast("double").alias("min_cost"),
@@ -147,27 +155,24 @@ def suggest_services(requests: DataFrame, services: DataFrame, k: int = 3) -> Da
 
 def parts_from_history(ranked: DataFrame, top: int = 3) -> DataFrame:
     """Parts of each request's top solutions; stock parts if none qualify."""
-    top_rows = ranked.where(F.col("rank") <= top)
-    kept = top_rows.where(~F.coalesce(F.col("replaced_parts").isin(PLACEHOLDER_PARTS), F.lit(False)))
-    rows = kept.select("request_id", F.col("rank").alias("position"),
-                       F.col("replaced_parts").alias("part_name"), "maintenance_item",
-                       F.col("avg_cost").alias("estimated_cost"),
-                       F.least(F.col("solution_count") / F.lit(5.0), F.lit(1.0)).alias("success_rate"))
-    without = top_rows.select("request_id").distinct().join(
-        kept.select("request_id").distinct(), "request_id", "left_anti")
+    part = F.struct(F.col("rank").cast("int").alias("position"), F.col("replaced_parts").alias("part_name"),
+                    "maintenance_item", F.col("avg_cost").alias("estimated_cost"),
+                    F.least(F.col("solution_count") / F.lit(5.0), F.lit(1.0)).alias("success_rate"))
+    placeholder = F.coalesce(F.col("replaced_parts").isin(PLACEHOLDER_PARTS), F.lit(False))
     stock = F.array(*[F.struct(F.lit(p).alias("position"), F.lit(n).alias("part_name"),
                                F.lit(i).alias("maintenance_item"), F.lit(c).alias("estimated_cost"),
                                F.lit(s).alias("success_rate")) for p, n, i, c, s in STOCK_PARTS])
-    stocked = without.select("request_id", F.explode(stock).alias("s")).select("request_id", "s.*")
-    return rows.unionByName(stocked).select(
-        "request_id", F.col("position").cast("int").alias("position"), "part_name",
-        "maintenance_item", "estimated_cost", "success_rate")
+    # At most ``top`` parts per request are collected; null ones are left out.
+    kept = ranked.where(F.col("rank") <= top).groupBy("request_id").agg(
+        F.collect_list(F.when(~placeholder, part)).alias("_parts"))
+    return kept.select("request_id", F.explode(
+        F.when(F.size("_parts") > 0, F.col("_parts")).otherwise(stock)).alias("p")).select("request_id", "p.*")
 
 
-def recommendation_confidence(requests: DataFrame, similar: DataFrame,
+def recommendation_confidence(requests: DataFrame, matches: Matches,
                               ranked: DataFrame) -> DataFrame:
     """0.3 without matches, else 0.6 x min(n/10, 1) + 0.4 x min(r/3, 1)."""
-    n = similar.groupBy("request_id").agg(F.count_distinct("fault_id").alias("matched_faults"))
+    n = matches.fault_counts()
     r = ranked.groupBy("request_id").agg(F.count(F.lit(1)).alias("kept_solutions"))
     nf = F.coalesce(F.col("matched_faults"), F.lit(0)).cast("bigint")
     rf = F.coalesce(F.col("kept_solutions"), F.lit(0)).cast("bigint")
@@ -204,9 +209,9 @@ def repair_recommendations_basic(requests: DataFrame, faults: DataFrame, repairs
     With ``default_row``, a request without any solution gets one diagnosis
     row (tier null, count 0, cost 100) instead of none.
     """
-    matched = strict_else_symptom_faults(requests, faults)
-    tiers = matched.groupBy("request_id").agg(F.min("tier").alias("tier"))
-    sols = _solutions(matched, repairs, drop_null_keys=False)
+    matches = match_requests(requests, faults, same_model=False)
+    tiers = matches.tiers()
+    sols = _solutions(matches, repairs, drop_null_keys=False)
     order = Window.partitionBy("request_id").orderBy(
         F.desc("solution_count"), F.asc_nulls_last("maintenance_item"),
         F.asc_nulls_last("replaced_parts"))
@@ -242,11 +247,11 @@ def repair_recommendations_full(requests: DataFrame, faults: DataFrame, repairs:
     checked = validate_requests(requests)
     valid = requests.join(checked.where(F.col("is_valid")).select("request_id"), "request_id",
                           "left_semi")
-    # Matches and ranked solutions feed several answers; each is computed once.
-    similar = checkpointed(similar_faults(valid, faults))
-    ranked = checkpointed(rank_solutions(solution_stats(similar, repairs)))
+    # Ranked solutions feed several answers and are computed once.
+    matches = match_requests(valid, faults)
+    ranked = checkpointed(rank_solutions(solution_stats(matches, repairs)))
     parts = parts_from_history(ranked)
-    tiers = similar.groupBy("request_id").agg(F.min("tier").alias("tier"))
+    tiers = matches.tiers()
     repair_lists = ranked.groupBy("request_id").agg(
         F.sort_array(F.collect_list(F.struct(
             F.col("rank").cast("int").alias("rank"), *REPAIR_STRUCT[1:])))
@@ -254,7 +259,7 @@ def repair_recommendations_full(requests: DataFrame, faults: DataFrame, repairs:
     part_lists = parts.groupBy("request_id").agg(
         F.sort_array(F.collect_list(F.struct(*PART_STRUCT))).alias("parts"))
     service = suggest_services(valid, services)
-    confidence = recommendation_confidence(valid, similar, ranked)
+    confidence = recommendation_confidence(valid, matches, ranked)
     empty_repairs = F.array().cast(
         "array<struct<rank:int,maintenance_item:string,replaced_parts:string,"
         "solution_count:bigint,avg_cost:double,comprehensive_score:double>>")
