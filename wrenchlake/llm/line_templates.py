@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wrenchlake.functions.sizing import bounded_broadcast
 from wrenchlake.llm.native import words
 from wrenchlake.session import checkpointed
 
 LEADING = 3  # words that lead to a leaf
 VARIABLE_FROM = 10  # words a line needs for half of it to vary
+TEMPLATES = 1_000_000  # 16-byte rows that may be sent to every task
 
 
 def template_keys(tokens: Column) -> Column:
@@ -40,11 +42,13 @@ def recurring_lines(docs: DataFrame, min_docs: int, min_words: int) -> DataFrame
         "doc_id", "line", template_keys(F.col("t")).alias("keys")))
     each = keys.select("doc_id", "line", F.explode("keys").alias("key"))
     # A template of too few lines can't be of enough documents; few are left to count exactly.
-    frequent = each.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where(F.col("n") >= min_docs)
-    held = checkpointed(each.join(frequent.select("key", "first"), "key"))
-    boilerplate = held.select("key", "doc_id").distinct().groupBy("key").agg(F.count("*").alias("n")).where(
-        F.col("n") >= min_docs)
-    return held.where("doc_id <> first").join(boilerplate, "key", "semi").select("doc_id", "line").distinct()
+    # They go to the lines, so that the lines of a very common template aren't gathered in one task.
+    frequent = checkpointed(each.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where(
+        F.col("n") >= min_docs).select("key", "first"))
+    held = checkpointed(each.join(bounded_broadcast(frequent, TEMPLATES), "key"))
+    boilerplate = checkpointed(held.select("key", "doc_id").distinct().groupBy("key").agg(F.count("*").alias("n")).where(
+        F.col("n") >= min_docs).select("key"))
+    return held.where("doc_id <> first").join(bounded_broadcast(boilerplate, TEMPLATES), "key", "semi").select("doc_id", "line").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 4,
