@@ -29,6 +29,13 @@ def test_taken_words_come_within_one_document_of_the_target(spark):
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, mix_sources(docs, weights).collect()), key=repr)
 
 
+def test_a_source_without_words_takes_nothing(spark):
+    docs = spark.createDataFrame([(1, None, "a"), (2, "", "a"), (3, "x y z", "b")], "doc_id bigint, text string, source string")
+    weights = spark.createDataFrame([("a", 1), ("b", 2)], "source string, weight int")
+    got = {r.doc_id: (r.target, r.taken) for r in mix_sources(docs, weights).collect()}
+    assert got == {1: (0.0, 0), 2: (0.0, 0), 3: (3.0, 3)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string")
     weights = spark.createDataFrame([], "source string, weight int")

@@ -86,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most: float = 3.0) -> DataF
     weighted = totals.alias("t").join(weights.alias("w"), F.expr("t.source <=> w.source"), "left").select(
         "t.*", F.coalesce("w.weight", F.lit(0)).cast("double").alias("weight"))
     targets = source_targets(checkpointed(weighted), most)
-    rate = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))  # a source may hold no words
     planned = sized.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source")).select(
         "d.*", "source_size", "target", "n_docs",
         F.floor(rate + 1e-9).cast("int").alias("base"), F.greatest(rate - F.floor(rate + 1e-9), F.lit(0.0)).alias("p"))
