@@ -50,6 +50,13 @@ def test_a_passage_with_changed_words_is_near(spark):
     assert (got[1].n_hit, got[1].near_items) == (0, ["7"]) and got[2].near_items == []
 
 
+def test_items_that_share_an_id_are_both_found(spark):
+    first, second = (" ".join(f"{c}{i}" for i in range(13)) for c in "vw")
+    docs = spark.createDataFrame([(1, first), (2, second)], "doc_id bigint, text string")
+    items = spark.createDataFrame([("x", first), ("x", second)], "item_id string, text string")
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in find_benchmark(docs, items).collect()} == {1: (13, ["x"]), 2: (13, ["x"])}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id bigint, text string")
     items = spark.createDataFrame([(1, "a b c")], "item_id bigint, text string")

@@ -36,33 +36,33 @@ def _postings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _windows(items: DataFrame, window: int) -> DataFrame:
-    """(item_id, start, place, term): the words of every window of every item."""
+    """(item, start, place, term): the words of every window of every item."""
     last = F.greatest(F.size("words") - window, F.lit(0))
-    return items.where(F.size("words") > 0).select("item_id", "words", F.explode(F.sequence(
-        F.lit(0), last)).alias("start")).select("item_id", "start", F.posexplode(
+    return items.where(F.size("words") > 0).select("item", "words", F.explode(F.sequence(
+        F.lit(0), last)).alias("start")).select("item", "start", F.posexplode(
             F.transform(F.slice("words", F.col("start") + 1, window), lambda w: F.xxhash64(w))).alias("k", "term")).select(
-        "item_id", "start", (F.col("start") + F.col("k")).alias("place"), "term")
+        "item", "start", (F.col("start") + F.col("k")).alias("place"), "term")
 
 
 def aligned_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, item_id, shift): where an item laid over a document, its first word
+    """(doc_id, item, shift): where an item laid over a document, its first word
     at position ``shift``, agrees in the two rarest terms of at least one window."""
     windows = checkpointed(_windows(items, window))
     counts = checkpointed(_postings(docs, windows.select("term").distinct()).groupBy("term").agg(
         F.count("*").alias("n")))
-    one_window = Window.partitionBy("item_id", "start")
+    one_window = Window.partitionBy("item", "start")
     # Terms that no document holds can't be looked up; a window that lacks more
     # than a fifth of its terms can't even occur nearly.
     held = windows.join(counts, "term", "left").withColumn(
         "held", F.count("n").over(one_window) / F.count("*").over(one_window)).where("n is not null and held >= 0.8")
     anchors = checkpointed(held.withColumn("rank", F.row_number().over(one_window.orderBy("n", "term", "place"))).where(
-        "rank <= 2").select("item_id", "start", "place", "term"))
-    both = anchors.groupBy("item_id", "start").agg(F.count("*").alias("needed"))
+        "rank <= 2").select("item", "start", "place", "term"))
+    both = anchors.groupBy("item", "start").agg(F.count("*").alias("needed"))
     index = checkpointed(_postings(docs, anchors.select("term").distinct()))
     return index.join(anchors, "term").select(
-        "doc_id", "item_id", "start", "place", (F.col("at") - F.col("place")).alias("shift")).distinct().groupBy(
-        "doc_id", "item_id", "start", "shift").agg(F.count("*").alias("found")).join(both, ["item_id", "start"]).where(
-        "found = needed").select("doc_id", "item_id", "shift").distinct()
+        "doc_id", "item", "start", "place", (F.col("at") - F.col("place")).alias("shift")).distinct().groupBy(
+        "doc_id", "item", "start", "shift").agg(F.count("*").alias("found")).join(both, ["item", "start"]).where(
+        "found = needed").select("doc_id", "item", "shift").distinct()
 
 
 def _matches(words: Column, item: Column, window: int, slack: int) -> Column:
@@ -98,8 +98,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     Null texts and items have no words and match nothing.  Rows that repeat a
     doc_id are judged one by one; items with equal ids are looked up separately.
     """
-    items = checkpointed(benchmark.select(F.col("item_id").cast("string"), terms(F.col("text")).alias("words")).distinct())
-    hits = aligned_items(docs, items, window).join(items, "item_id").groupBy("doc_id").agg(
+    items = checkpointed(benchmark.select(F.col("item_id").cast("string"), terms(F.col("text")).alias("words")).distinct().withColumn(
+        "item", F.xxhash64("item_id", "words")))
+    hits = aligned_items(docs, items, window).join(items, "item").groupBy("doc_id").agg(
         F.collect_set(F.struct("item_id", "shift", "words")).alias("laid"))
     sized = docs.select("doc_id", F.size(terms(F.col("text"))).cast("bigint").alias("n_words"))
     hits = checkpointed(hits)
