@@ -27,7 +27,7 @@ MOST = 65535  # a larger count may stand for any number
 BLOCK = 512  # points of one tree
 NODE = 16  # points of one of its leaves
 CELLS, DEPTH = 32, 4  # a pair with similarity 0.8 misses all cells once in 20 million times
-BROADCAST_IDS = 2_000_000  # 8-byte ids
+BROADCAST_IDS = 2_000_000  # rows of one or two 8-byte ids
 
 _RANDOM = np.random.default_rng(11)
 _ORDERS = _RANDOM.integers(1, 2**63, CELLS * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -171,10 +171,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     described = checkpointed(docs.select("doc_id", "text").mapInArrow(
         _describe, "doc_id bigint, n_shingles bigint, set_key bigint, point binary, cells array<bigint>"))
-    firsts = described.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    member = checkpointed(described.select("doc_id", "n_shingles", "set_key").join(firsts, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")))
-    single = described.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "semi").dropDuplicates(["doc_id"])
+    # Groups of equal sets go to their members, so that a large group isn't gathered in one task.
+    groups = checkpointed(described.where("set_key is not null").groupBy("set_key").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("set_key", "first"))
+    grouped = described.join(bounded_broadcast(groups, BROADCAST_IDS), "set_key", "left").withColumn(
+        "first", F.coalesce("first", "doc_id"))
+    member = grouped.select("doc_id", "n_shingles", "first")
+    single = grouped.where("set_key is not null and doc_id = first").dropDuplicates(["doc_id"])
     cells = single.select("doc_id", F.explode("cells").alias("cell"))
     crowded = cells.groupBy("cell").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     shared = checkpointed(cells.join(crowded.drop("n"), "cell"))
@@ -182,7 +185,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     links = checkpointed(verified(pairs, docs, single))
     rest = open_pairs(shared, components(links), single).join(pairs, ["a", "b"], "anti")
     links = links.unionByName(verified(rest, docs, single))
-    found = components(links)
+    found = bounded_broadcast(checkpointed(components(links)), BROADCAST_IDS)
     return member.join(found, F.col("first") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
 
