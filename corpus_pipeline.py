@@ -40,8 +40,18 @@ def drop_shared_lines(spark, docs, data_dir):
 
 
 def drop_near_duplicates(spark, docs, data_dir):
-    """Of documents that are copies of each other, exactly or nearly, the first stays."""
-    return _without(docs, ngram_join.similar_documents(docs).where("component_id <> doc_id"))
+    """Of documents that are copies of each other, exactly or nearly, the first stays.
+
+    Of rows that repeat its doc_id, one stays.
+    """
+    rated = ngram_join.similar_documents(docs)
+    kept = _without(docs, rated.where("component_id <> doc_id"))
+    repeated = checkpointed(rated.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where(
+        "n > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(bounded_broadcast(repeated, DROPPED_IDS), "doc_id", "semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return _without(kept, repeated).unionByName(once)
 
 
 def drop_contaminated(spark, docs, data_dir):
@@ -51,9 +61,14 @@ def drop_contaminated(spark, docs, data_dir):
 
 
 def mix(spark, docs, data_dir):
-    """The documents the mix takes, with how many copies of each and how many words."""
-    taken = source_mix.mix_sources(docs, jobs.cycling_weights(docs)).where("copies > 0")
-    return docs.join(taken.select("doc_id", "copies", "taken", "target"), "doc_id")
+    """The documents the mix takes, with how many copies of each and how many words.
+
+    Rows that repeat a doc_id all get the most copies that one of them was given.
+    Columns of ``docs`` named like the three that are added are replaced.
+    """
+    taken = source_mix.mix_sources(docs, jobs.cycling_weights(docs)).where("copies > 0").groupBy("doc_id").agg(
+        *[F.max(c).alias(c) for c in ("copies", "taken", "target")])
+    return docs.drop("copies", "taken", "target").join(taken, "doc_id")
 
 
 STAGES = [

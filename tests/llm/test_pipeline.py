@@ -18,3 +18,19 @@ def test_stages_keep_the_columns_and_end_in_a_mix(spark, folder):
         assert left / 2 < docs.count() <= left, name
         left = docs.count()
     assert corpus_pipeline.mix(spark, docs, data_dir).where("taken <= 0 or taken is null").count() == 0
+
+
+def test_repeated_rows_and_columns_with_names_of_our_own(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    extra = "n key first line taken copies target size words score component_id cell item start set_key source_size".split()
+    say = lambda i: " ".join(f"word{i}x{k}" for k in range(30))
+    rows = [(1, say(1)), (1, say(1)), (2, say(2)), (3, say(1)), (4, None), (None, say(5))]
+    docs = spark.createDataFrame([(i, t, "a") + ("own",) * len(extra) for i, t in rows], "doc_id bigint, text string, source string, "
+                                 + ", ".join(f"{c} string" for c in extra))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, data_dir).checkpoint()
+        assert {r.n for r in docs.collect()} == {"own"}, name
+    assert sorted(r.doc_id or 0 for r in docs.collect()) == [0, 1, 2, 4]
+    mixed = corpus_pipeline.mix(spark, docs, data_dir)
+    assert len(set(mixed.columns)) == len(mixed.columns)
+    assert all(r.taken == 30 * r.copies for r in mixed.collect())
