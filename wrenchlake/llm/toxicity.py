@@ -60,6 +60,17 @@ def _profile(texts: list[str]) -> np.ndarray:
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
+def _upper_bound(x, sizes, profile, together):
+    """The most that any landmark can share with each word, from the largest weights
+    of ``together`` landmarks at a time."""
+    tops = np.stack([profile[i:i + together].max(0) for i in range(0, len(profile), together)])
+    bound = np.zeros((len(tops), len(sizes)))
+    for code, word, weight in _subsequences(x, sizes):
+        for top, total in zip(tops, bound, strict=True):
+            total += np.bincount(word, top[code] * weight, len(sizes))
+    return bound.max(0)
+
+
 def closeness(data: np.ndarray, offsets: np.ndarray, profile: np.ndarray) -> np.ndarray:
     """For every text and landmark: the kernel value of the text's closest word."""
     out = np.zeros((len(offsets) - 1, len(profile)), np.float32)
@@ -69,28 +80,28 @@ def closeness(data: np.ndarray, offsets: np.ndarray, profile: np.ndarray) -> np.
     hashes = word_hashes(data, starts, lengths)
     _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
     x, sizes = _letters(data, starts[first], lengths[first])
-    # The best any landmark could give a word, before its exact values are worth computing.
-    best = profile.max(0)
-    bound, norm = np.zeros(len(first)), np.full(len(first), 1e-9)
-    for code, word, weight in _subsequences(x, sizes):
-        bound += np.bincount(word, best[code] * weight, len(first))
-        norm += np.bincount(word, minlength=len(first)) * weight ** 2
-    near = bound >= FLOOR * np.sqrt(norm)
+    norm = np.sqrt(1e-9 + sum(np.maximum(sizes - a - b, 0) * DECAY ** (2 * (a + b - 2)) for a, b in GAPS))
+    # Exact values are worth computing only for words that some landmark may be near.
+    near = np.ones(len(first), bool)
+    for together in (len(profile), 12):
+        near[near] = _upper_bound(x[np.repeat(near, sizes)], sizes[near], profile, together) >= FLOOR * norm[near]
     kept = np.flatnonzero(near)
     if not len(kept):
         return out
     place = np.full(len(first), -1)
     place[kept] = np.arange(len(kept))
     values = np.zeros((len(kept), len(profile)), np.float32)
-    table = np.ascontiguousarray(profile.T)
+    table, held = np.ascontiguousarray(profile.T), profile.any(0)
     for code, word, weight in _subsequences(x[np.repeat(near, sizes)], sizes[near]):
+        shared = held[code]  # what no landmark holds adds nothing
+        code, word = code[shared], word[shared]
         if len(code):
             edges = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             for part in np.array_split(np.arange(len(edges)), len(code) // 50_000 + 1):
                 if len(part):
                     a, b = edges[part[0]], edges[part[-1] + 1] if part[-1] + 1 < len(edges) else len(code)
                     values[word[edges[part]]] += weight * np.add.reduceat(table[code[a:b]], edges[part] - a, axis=0)
-    values /= np.sqrt(norm[kept])[:, None]
+    values /= norm[kept][:, None]
     used = np.flatnonzero(near[which])
     text = np.searchsorted(offsets, starts[used], "right") - 1
     order = np.unique(text * len(kept) + place[which[used]])
@@ -119,7 +130,7 @@ def choose_landmarks(sample: DataFrame, most: int = 96, apart: float = 0.85) ->
     for i in range(len(typical)):
         if len(chosen) < most and (not chosen or (profile[chosen] @ profile[i]).max() < apart):
             chosen.append(i)
-    return [typical[i] for i in chosen]
+    return sorted(typical[i] for i in chosen)  # neighbours are alike, which keeps their common bound low
 
 
 def _fit_machine(x, y, importance, penalty=1e-3, steps=2000):
