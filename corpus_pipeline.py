@@ -33,7 +33,7 @@ def drop_toxic(spark, docs, data_dir):
 
 
 def drop_shared_lines(spark, docs, data_dir):
-    """Lines that many documents share stay in the first of them only; no document goes."""
+    """Lines that many documents share, or long ones that two do, stay in the first only; no document goes."""
     cleaned = line_templates.drop_recurring_lines(docs, columns=docs.columns)
     n_chars = {"n_chars": F.length("text").cast("bigint")} if "n_chars" in docs.columns else {}
     return cleaned.select(docs.columns).withColumns(n_chars)
@@ -73,8 +73,9 @@ def mix(spark, docs, data_dir):
 
 STAGES = [
     ("toxicity", drop_toxic),
-    ("line dedup", drop_shared_lines),
+    # Copies are compared whole: without the lines they share, they would no longer be alike.
     ("near duplicates", drop_near_duplicates),
+    ("line dedup", drop_shared_lines),
     ("benchmark decontamination", drop_contaminated),
     ("source mix", mix),
 ]

@@ -26,3 +26,14 @@ def test_repeats_within_few_documents_stay(spark):
     docs = spark.createDataFrame([(i, text) for i in range(9)], "doc_id bigint, text string")
     assert {r.n_dropped for r in drop_recurring_lines(docs).collect()} == {0}
     assert drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def test_long_lines_stay_in_the_first_document_only(spark):
+    passage = " ".join(f"word{'x' * i}" for i in range(51))
+    figures = " ".join(["{0}"] * 60)
+    rows = [(i, f"own line of text {'x' * i} here\n{passage}\n{figures.format(i)}") for i in (1, 2)]
+    rows += [(3, passage.rsplit(" ", 1)[0]), (4, passage.rsplit(" ", 1)[0])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: (r.text, r.n_dropped) for r in drop_recurring_lines(docs).collect()}
+    own = rows[1][1].split("\n")
+    assert got == {1: (rows[0][1], 0), 2: (f"{own[0]}\n{own[2]}", 1), 3: (rows[2][1], 0), 4: (rows[3][1], 0)}

@@ -34,3 +34,11 @@ def test_repeated_rows_and_columns_with_names_of_our_own(spark):
     mixed = corpus_pipeline.mix(spark, docs, data_dir)
     assert len(set(mixed.columns)) == len(mixed.columns)
     assert all(r.taken == 30 * r.copies for r in mixed.collect())
+
+
+def test_a_copy_goes_whole_though_it_shares_a_long_line(spark):
+    lines = [" ".join(f"{c}{'x' * i}" for i in range(n)) for c, n in (("long", 60), ("short", 30), ("last", 30))]
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i in (1, 2)], "doc_id bigint, text string")
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, None).checkpoint()
+    assert [tuple(r) for r in docs.collect()] == [(1, "\n".join(lines))]

@@ -4,6 +4,7 @@ A line is sorted into a tree of fixed depth: by its number of words, then by its
 first words, numbers generalised.  Under a leaf, lines are of one template if they
 agree in full, or in one half while the other half varies.  A template that many
 documents hold is boilerplate: the first document keeps it, all others lose it.
+A long line doesn't recur by chance: as written, it goes from the second document on.
 """
 
 from __future__ import annotations
@@ -17,18 +18,33 @@ from wrenchlake.session import checkpointed
 
 LEADING = 3  # words that lead to a leaf
 VARIABLE_FROM = 10  # words a line needs for half of it to vary
+LONG = 50  # words; a line of more is a passage that was copied
 TEMPLATES = 1_000_000  # 16-byte rows that may be sent to every task
 
 
-def template_keys(tokens: Column) -> Column:
-    """Hashes of the templates a line of these words may belong to, the exact one first."""
+def _marked(key: Column, copied: bool) -> Column:
+    """The hash with its last bit telling whether it stands for a copied passage."""
+    return key.bitwiseAND(F.lit(-2)) + F.lit(int(copied))
+
+
+def _needed(min_docs: int) -> Column:
+    """How many documents must hold the template ``key``."""
+    return F.when(F.col("key").bitwiseAND(F.lit(1)) == 1, 2).otherwise(min_docs)
+
+
+def template_keys(tokens: Column, written: Column) -> Column:
+    """Hashes of the templates a line may belong to, the exact one first.
+
+    ``tokens`` are its words with numbers generalised, ``written`` those it has.
+    """
     n = F.size(tokens)
     half = F.floor(n / 2).cast("int")
     leaf = F.xxhash64(n, F.slice(tokens, 1, LEADING))
-    whole = F.xxhash64(leaf, tokens)
-    return F.when(n < VARIABLE_FROM, F.array(whole)).otherwise(F.array(
-        whole, F.xxhash64(leaf, F.lit(1), F.slice(tokens, F.lit(1), half)),
-        F.xxhash64(leaf, F.lit(2), F.slice(tokens, half + 1, n - half))))
+    whole = _marked(F.xxhash64(leaf, tokens), False)
+    halves = [_marked(F.xxhash64(leaf, F.lit(1), F.slice(tokens, F.lit(1), half)), False),
+              _marked(F.xxhash64(leaf, F.lit(2), F.slice(tokens, half + 1, n - half)), False)]
+    return F.array_compact(F.array(whole, *[F.when(n >= VARIABLE_FROM, h) for h in halves],
+                                   F.when(n > LONG, _marked(F.xxhash64(written), True))))
 
 
 def recurring_lines(docs: DataFrame, min_docs: int, min_words: int) -> DataFrame:
@@ -38,16 +54,21 @@ def recurring_lines(docs: DataFrame, min_docs: int, min_words: int) -> DataFrame
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     tokens = words(F.regexp_replace("content", "[0-9]+", "0"))
-    keys = checkpointed(lines.select("doc_id", "line", tokens.alias("t")).where(F.size("t") >= min_words).select(
-        "doc_id", "line", template_keys(F.col("t")).alias("keys")))
+    keys = checkpointed(lines.select("doc_id", "line", tokens.alias("t"), "content").where(F.size("t") >= min_words).select(
+        "doc_id", "line", template_keys(F.col("t"), words(F.col("content"))).alias("keys")))
     each = keys.select("doc_id", "line", F.explode("keys").alias("key"))
     # A template of too few lines can't be of enough documents; few are left to count exactly.
     # They go to the lines, so that the lines of a very common template aren't gathered in one task.
-    frequent = checkpointed(each.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where(
-        F.col("n") >= min_docs).select("key", "first"))
-    held = checkpointed(each.join(bounded_broadcast(frequent, TEMPLATES), "key"))
-    boilerplate = checkpointed(held.select("key", "doc_id").distinct().groupBy("key").agg(F.count("*").alias("n")).where(
-        F.col("n") >= min_docs).select("key"))
+    # Those of few lines may be many and are sent separately: if they have to be shuffled, none is common.
+    frequent = checkpointed(each.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
+        (F.col("n") >= _needed(min_docs)) & (F.col("first") < F.col("last"))).select("key", "first", "n"))
+    common, rare = (frequent.where(c).select("key", "first") for c in (F.col("n") >= min_docs, F.col("n") < min_docs))
+    held = checkpointed(each.join(bounded_broadcast(common, TEMPLATES), "key").unionByName(
+        each.where(F.col("key").bitwiseAND(F.lit(1)) == 1).join(bounded_broadcast(rare, TEMPLATES), "key")))
+    boilerplate = held.select("key", "doc_id").distinct().groupBy("key").agg(F.count("*").alias("n")).where(
+        F.col("n") >= _needed(min_docs))
+    boilerplate = checkpointed(boilerplate.select("key"))
     return held.where("doc_id <> first").join(bounded_broadcast(boilerplate, TEMPLATES), "key", "semi").select("doc_id", "line").distinct()
 
 
@@ -57,8 +78,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 4
 
     With ``columns``, the documents' own columns of these names instead.
 
-    A line goes if at least ``min_docs`` documents hold its template and another
-    one has a smaller doc_id.  Lines of fewer than ``min_words`` words stay: they
+    A line goes if at least ``min_docs`` documents hold its template, or two the
+    very line if it has over 50 words, and another one has a smaller doc_id.  Lines of fewer than ``min_words`` words stay: they
     recur by chance.  A null text stays null and has no lines.  Rows that repeat a
     doc_id count as one document and are treated alike.
     """
