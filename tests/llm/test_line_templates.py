@@ -37,3 +37,11 @@ def test_long_lines_stay_in_the_first_document_only(spark):
     got = {r.doc_id: (r.text, r.n_dropped) for r in drop_recurring_lines(docs).collect()}
     own = rows[1][1].split("\n")
     assert got == {1: (rows[0][1], 0), 2: (f"{own[0]}\n{own[2]}", 1), 3: (rows[2][1], 0), 4: (rows[3][1], 0)}
+
+
+def test_lines_that_only_begin_alike_stay(spark):
+    own = lambda i, n: " ".join(f"{c}{'x' * i}" for c in "abcdefgh"[:n])
+    rows = [(i, f"On the other hand we {own(i, 5)}\nIt has been said many times before that {own(i, 8)}") for i in range(12)]
+    filler = spark.range(100, 20_100).selectExpr("id as doc_id", "'' as text")
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").unionByName(filler)
+    assert drop_recurring_lines(docs).where("n_dropped > 0").count() == 0
