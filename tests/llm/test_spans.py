@@ -78,3 +78,10 @@ def test_weak_parts_are_reported_only_together(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r.doc_id: sorted(s.kind for s in r.linked) for r in find_secrets(docs).collect()}
     assert got == {0: ["identifier", "weak_secret"], 1: [], 2: [], 3: [], 4: ["endpoint", "weak_secret"], 5: [], 6: []}
+
+
+def test_an_access_id_reveals_the_secret_beside_it(spark):
+    access, secret = "AKIA" + "B7" * 8, "Zx9Kq2Lm7Pn4Rt6Vw8Yb1" + "c3D/" * 4 + "e5F"  # both made up
+    docs = spark.createDataFrame([(1, f"{access}, {secret}"), (2, access), (3, secret)], "doc_id bigint, text string")
+    got = {r.doc_id: [[(s.kind, s.start, s.end) for s in x] for x in (r.plain, r.linked)] for r in find_secrets(docs).collect()}
+    assert got == {1: [[("access", 0, 20)], [("weak_secret", 22, 62)]], 2: [[("access", 0, 20)], []], 3: [[], []]}

@@ -2,7 +2,8 @@
 
 A random-looking string, an account name or an address alone proves nothing.
 They are reported when complementary parts, a secret and the identifier or the
-endpoint it is used with, stand close to each other in one text.
+endpoint it is used with, stand close to each other in one text.  An access id that
+is a credential pattern of its own is such an identifier, too.
 """
 
 from __future__ import annotations
@@ -70,8 +71,9 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
     found = checkpointed(docs.select("doc_id", plain_secrets(text).alias("plain"), F.concat(
         *[spans(text, k, p) for k, p in PARTS.items()]).alias("parts")).select(
         "doc_id", F.expr(place.format("plain")).alias("plain"), F.expr(place.format("parts")).alias("parts")))
-    parts = found.select("doc_id", F.explode("parts").alias("p")).select("doc_id", "p.*").distinct()
-    linked = linked_parts(parts, scope).groupBy("doc_id").agg(
+    access = F.filter("plain", lambda s: s["kind"] == "access")
+    parts = found.select("doc_id", F.explode(F.concat("parts", access)).alias("p")).select("doc_id", "p.*").distinct()
+    linked = linked_parts(parts, scope).where("kind <> 'access'").groupBy("doc_id").agg(
         F.collect_list(F.struct("kind", "start", "end")).alias("linked"))
     return found.join(linked, "doc_id", "left").select("doc_id", "plain", F.coalesce(
         "linked", F.expr("cast(array() as array<struct<kind:string,start:int,end:int>>)")).alias("linked"))
