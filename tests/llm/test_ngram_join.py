@@ -3,6 +3,7 @@
 import random
 import re
 
+from wrenchlake.llm import ngram_join
 from wrenchlake.llm.components import components
 from wrenchlake.llm.ngram_join import similar_documents
 
@@ -47,6 +48,23 @@ def test_components_match_all_pairs(spark):
     assert [got[i] for i in range(len(texts))] == by_hand(texts)
 
 
+def test_crowded_cells_are_searched_in_blocks(spark, monkeypatch):
+    """Copies of two texts, made up for this test, that lie around the limit of similarity."""
+    monkeypatch.setattr(ngram_join, "BLOCK", 5)
+    rng = random.Random(4)
+    texts = []
+    for size in (300, 2500):
+        base = [str(rng.randrange(10**6)) for _ in range(size)]
+        for _ in range(40):
+            copy = list(base)
+            for k in rng.sample(range(size), rng.choice([size // 90, size // 42, size // 38])):
+                copy[k] = "x" + str(rng.randrange(10**6))
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == by_hand(texts)
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 

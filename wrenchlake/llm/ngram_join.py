@@ -1,12 +1,13 @@
 """Join of documents whose word shingles overlap (Jaccard similarity).
 
 A document's shingles are hashed into groups; the group counts are its point, and
-the summed minima of two points bound the overlap from above.  Documents with
-equal sets are one from the start.  The others meet in cells of a hash directory:
-first with one document of the cell each, then whatever isn't connected yet is
-looked up in small trees over the cell's points, whose nodes hold the largest
-counts below them.  Only pairs whose bound suffices are compared shingle by
-shingle.
+the summed minima of two points bound the overlap from above.  A point has about as
+many groups as the set has shingles, so the bound is as tight for long texts as for
+short ones; adjacent groups are added up to compare points of different length.
+Documents with equal sets are one from the start.  The others meet in cells of a hash
+directory: first with two documents of the cell each, then whatever isn't connected
+yet is looked up in small trees over the cell's points, whose nodes hold the largest
+counts below them.  Only pairs whose bound suffices are compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -22,9 +23,8 @@ from wrenchlake.llm.components import components
 from wrenchlake.session import checkpointed
 
 SHINGLE = 5
-GROUPS = 128
-MOST = 65535  # a larger count may stand for any number
-BLOCK = 512  # points of one tree
+MOST = 255  # this count may stand for any larger one
+BLOCK, BLOCK_BYTES = 512, 1 << 21  # points of one tree, and about how long they are together
 NODE = 16  # points of one of its leaves
 CELLS, DEPTH = 32, 4  # a pair with similarity 0.8 misses all cells once in 20 million times
 BROADCAST_IDS = 2_000_000  # rows of one or two 8-byte ids
@@ -62,6 +62,18 @@ def _cells(items: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _point(items: np.ndarray) -> bytes:
+    """Counts of a set by group, a byte each; groups share the first bits of their hashes."""
+    bits = max((len(items) - 1).bit_length(), 4)
+    counts = np.bincount((items >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return counts.clip(max=MOST).astype(np.uint8).tobytes()
+
+
+def _folded(points: list[bytes], width: int) -> np.ndarray:
+    """Points with their adjacent groups added up until ``width`` groups are left."""
+    return np.stack([np.frombuffer(p, np.uint8).reshape(width, -1).sum(1).clip(max=MOST).astype(np.uint8) for p in points])
+
+
 def _describe(batches):
     """doc_id, set size, a key that equal sets share, the point and the cells of every text."""
     for rows, data, offsets in text_slices(batches):
@@ -74,7 +86,7 @@ def _describe(batches):
                 cells.append(np.zeros(0, np.int64))
                 continue
             keys.append(int(mixed(items.sum(keepdims=True) ^ np.uint64(len(items))).view(np.int64)[0]))
-            points.append(np.bincount((items >> np.uint64(57)).astype(np.int64), minlength=GROUPS).clip(max=MOST).astype(np.uint16).tobytes())
+            points.append(_point(items))
             cells.append(_cells(items))
         ends = np.cumsum([0, *map(len, cells)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
@@ -101,38 +113,48 @@ def possible(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         common == MOST).any(-1)
 
 
-def _points(values) -> np.ndarray:
-    return np.frombuffer(b"".join(values.to_pylist()), np.uint16).reshape(-1, GROUPS)
-
-
 def _bound(batches):
     """Pairs whose points allow enough overlap."""
     for rows in batches:
-        if rows.num_rows:
-            yield rows.select(["a", "b"]).filter(pa.array(possible(_points(rows.column("point_a")), _points(rows.column("point_b")))))
+        kept = []
+        for a, b in zip(rows.column("point_a").to_pylist(), rows.column("point_b").to_pylist(), strict=True):
+            x, y = _folded([a], min(len(a), len(b))), _folded([b], min(len(a), len(b)))
+            kept.append(bool(possible(x, y)[0]))
+        yield rows.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
 def _search(batches):
-    """Look up the points of one block in the tree over another; pairs of different
-    components whose bounds allow enough overlap."""
+    """Look up the points of one block in the tree over another.
+
+    Gives pairs of different components whose bounds allow enough overlap, each in
+    the first cell that its documents share.
+    """
+    def block(rows, row, side):
+        ids, parts, points, cells = (rows.column(f"{side}_{k}")[row].values for k in ("doc_id", "component", "point", "cells"))
+        return ids.to_numpy(), parts.to_numpy(), points.to_pylist(), cells.values.to_numpy().reshape(-1, CELLS)
+
     for rows in batches:
         for row in range(rows.num_rows):
-            ids, parts, points, other_ids, other_parts, others = (rows.column(k)[row].values for k in range(6))
-            ids, parts, other_ids, other_parts = (x.to_numpy() for x in (ids, parts, other_ids, other_parts))
-            points, others = _points(points), _points(others)
-            order = np.argsort(others.sum(1, dtype=np.int64), kind="stable")  # leaves hold points of like size
+            (ids, parts, points, cells), (other_ids, other_parts, others, other_cells) = (block(rows, row, k) for k in "xy")
+            width = min(map(len, points + others))
+            points, others = _folded(points, width), _folded(others, width)
+            sizes, other_sizes = points.sum(1, dtype=np.int64), others.sum(1, dtype=np.int64)
+            order = np.lexsort((other_sizes, other_parts))  # leaves hold points that are alike
             found = []
             for at in range(0, len(order), NODE):
                 leaf = order[at:at + NODE]
-                top, least = others[leaf].max(0), others[leaf[0]].sum(dtype=np.int64)
-                common = np.minimum(points, top)
-                inside = np.flatnonzero(enough(common.sum(1, dtype=np.int64), points.sum(1, dtype=np.int64), least) | (
+                common = np.minimum(points, others[leaf].max(0))
+                inside = np.flatnonzero(enough(common.sum(1, dtype=np.int64), sizes, other_sizes[leaf].min()) | (
                     common == MOST).any(1))
-                near = possible(points[inside, None], others[None, leaf]) & (parts[inside, None] != other_parts[None, leaf])
-                x, y = np.nonzero(near)
-                found.append(np.stack([ids[inside[x]], other_ids[leaf[y]]], 1))
-            a, b = np.concatenate(found).T if found else np.zeros((2, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+                x, y = np.nonzero(possible(points[inside, None], others[None, leaf]) & (
+                    parts[inside, None] != other_parts[None, leaf]))
+                x, y = inside[x], leaf[y]
+                first = (cells[x] == other_cells[y]).argmax(1)
+                here = cells[x, first] == rows.column("cell")[row].as_py()
+                found.append(np.stack([ids[x[here]], other_ids[y[here]]], 1))
+            pairs = np.concatenate(found)
+            a, b = np.unique(np.stack([pairs.max(1), pairs.min(1)], 1), axis=0).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
 def _compare(batches):
@@ -168,6 +190,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     have a Jaccard similarity of 0.8 or more; ``component_id`` is the smallest
     doc_id that links lead to.  A null or blank text has no shingles and no links.
     A doc_id stands for one text: rows that repeat it are in the same component.
+    Links inside a component aren't listed: documents already connected are not
+    compared any further.
     """
     described = checkpointed(docs.select("doc_id", "text").mapInArrow(
         _describe, "doc_id bigint, n_shingles bigint, set_key bigint, point binary, cells array<bigint>"))
@@ -179,9 +203,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     member = grouped.select("doc_id", "n_shingles", "first")
     single = grouped.where("set_key is not null and doc_id = first").dropDuplicates(["doc_id"])
     cells = single.select("doc_id", F.explode("cells").alias("cell"))
-    crowded = cells.groupBy("cell").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    shared = checkpointed(cells.join(crowded.drop("n"), "cell"))
-    pairs = shared.where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    crowded = cells.groupBy("cell").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias(
+        "n")).where("n > 1")
+    shared = checkpointed(cells.join(crowded, "cell"))
+    pairs = checkpointed(shared.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where(
+        "a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     links = checkpointed(verified(pairs, docs, single))
     rest = open_pairs(shared, components(links), single).join(pairs, ["a", "b"], "anti")
     links = links.unionByName(verified(rest, docs, single))
@@ -193,22 +219,31 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 def open_pairs(shared: DataFrame, found: DataFrame, described: DataFrame) -> DataFrame:
     """Pairs (a, b), a > b, that share a cell, aren't connected yet and may be similar.
 
-    Documents of a cell are dealt to blocks by size.  Sizes of similar documents
-    differ by a quarter at most, so a block meets blocks of its own and the next
-    size class only.
+    ``shared`` has the documents of crowded cells, which have been compared with the
+    ``low`` and the ``high`` one; so cells of up to three are done.  Documents of a
+    cell are dealt to blocks by size.  Sizes of similar documents differ by a quarter
+    at most, so a block meets blocks of its own and the next size class only.  Members
+    of a cell's largest component don't meet each other.
     """
-    placed = checkpointed(shared.select("cell", "doc_id").join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "cell", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    divided = placed.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(
-        "*").alias("n")).where("low < high").select("cell", "n")
-    size_class = F.floor(F.log("n_shingles") / F.log(F.lit(1.2501)))
-    members = placed.join(divided, "cell").join(described.select("doc_id", "point", size_class.alias("size")), "doc_id")
-    blocks = checkpointed(members.groupBy("cell", "size", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK)).alias(
-        "block")).agg(F.collect_list(F.struct("doc_id", "component", "point")).alias("m")))
-    key = F.struct("size", "block")
-    left = blocks.select("cell", F.explode(F.array(F.col("size"), F.col("size") + 1)).alias("meets"), key.alias("k"), "m")
-    right = blocks.select("cell", F.col("size").alias("meets"), key.alias("k"), "m")
+    placed = checkpointed(shared.where("n > 3").select("cell", "doc_id").join(
+        found, F.col("doc_id") == F.col("node"), "left").select("cell", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    divided = placed.groupBy("cell", "component").agg(F.count("*").alias("n")).groupBy("cell").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias(
+            "parts")).where("parts > 1").drop("parts")
+    step = 1.2501
+    size_class = F.floor(F.log("n_shingles") / F.log(F.lit(step)))
+    members = placed.join(divided, "cell").join(
+        described.select("doc_id", "point", "cells", size_class.alias("size")), "doc_id")
+    in_blocks = F.ceil(F.col("n") * F.greatest(F.lit(1 / BLOCK), 2 * F.pow(F.lit(step), F.col("size") + 1) / BLOCK_BYTES))
+    # A cell of very many blocks is spread over a square of tasks.
+    spread = F.ceil(F.sqrt(F.col("n") / BLOCK)).cast("int").alias("spread")
+    blocks = checkpointed(members.groupBy("cell", spread, "size", (F.col("component") == F.col("largest")).alias("main"), F.pmod(
+        F.xxhash64("doc_id"), in_blocks).alias("block")).agg(F.collect_list(F.struct("doc_id", "component", "point", "cells")).alias("m")))
+    key = F.struct("size", "main", "block").alias("k")
+    left = blocks.select("cell", F.explode(F.array(F.col("size"), F.col("size") + 1)).alias("meets"), key, "m", "spread").select(
+        "cell", "meets", "k", "m", F.explode(F.sequence(F.lit(0), F.col("spread") - 1)).alias("share"))
+    right = blocks.select("cell", F.col("size").alias("meets"), key, "m", F.pmod("block", "spread").cast("int").alias("share"))
     part = lambda side, name: F.col(f"{side}.m.{name}").alias(f"{side}_{name}")
-    return left.alias("x").join(right.alias("y"), ["cell", "meets"]).where("x.k <= y.k").select(
-        *[part(side, name) for side in "xy" for name in ("doc_id", "component", "point")]).mapInArrow(
+    return left.alias("x").join(right.alias("y"), ["cell", "meets", "share"]).where("x.k <= y.k and not (x.k.main and y.k.main)").select(
+        "cell", *[part(side, name) for side in "xy" for name in ("doc_id", "component", "point", "cells")]).mapInArrow(
         _search, "a bigint, b bigint").distinct()
