@@ -1,7 +1,7 @@
 """Ready-to-run corpus jobs over a folder of tables.
 
 Each job takes a session and the folder holding ``documents.parquet`` and the
-other tables it names, and returns one row per document.
+other tables it names, and returns one row per document (or vector, or page).
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wrenchlake.llm import (
+    centroids,
     decontaminate,
     host_quality,
     language_id,
     line_templates,
+    main_text,
     ngram_join,
     perplexity,
     personal_data,
@@ -113,3 +115,13 @@ def near_duplicates(spark, data_dir):
 def recurring_lines(spark, data_dir):
     """Every document without the lines that many documents share."""
     return line_templates.drop_recurring_lines(_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark, data_dir):
+    """The nearest of 40 centroids to every embedding, after five rounds of k-means."""
+    return centroids.cluster(_table(spark, data_dir, "embeddings"), k=40, rounds=5)
+
+
+def page_texts(spark, data_dir):
+    """The main text of every web page."""
+    return main_text.extract_main_text(_table(spark, data_dir, "pages"))
