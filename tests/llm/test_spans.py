@@ -5,9 +5,10 @@ All addresses, numbers and credentials here are invented for the tests.
 
 import random
 import re
+import time
 
 from wrenchlake.llm.personal_data import find_personal_data
-from wrenchlake.llm.secret_links import find_secrets
+from wrenchlake.llm.secret_links import find_secrets, linked_parts
 
 
 def luhn(text):
@@ -71,6 +72,54 @@ def test_context_reveals_identifiers_that_no_pattern_knows(spark):
     assert got[20] == [(15, 25)] and got[21] == got[22] == got[1] == []
 
 
+def test_context_of_whole_addresses_reveals_one_without_digits(spark):
+    rows = [(i, f"please write to {name}.doe@example.org soon") for i, name in enumerate(["jane", "kim", "lou", "max"])]
+    rows += [(10, "please write to jöhn.doe@exämple.org soon"), (11, "the sign @home means this, a@b too"), (12, "call at +1 (743) 555-3824")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: [(s.start, s.end) for s in r.revealed] for r in find_personal_data(docs).collect()}
+    assert got == {**{i: [] for i in (0, 1, 2, 3, 11, 12)}, 10: [(16, 36)]}
+
+
+def test_texts_full_of_matches(spark):
+    """Spans must not take time with the square of their number."""
+    numbers = " ".join(f"10.0.{k % 256}.{k % 199}" for k in range(100_000))
+    secrets = " ".join(f"token={k:06d}" for k in range(60_000))
+    docs = spark.createDataFrame([(1, numbers), (2, secrets)], "doc_id bigint, text string")
+    start = time.monotonic()
+    assert [[(s.start, s.end) for s in r.known] for r in find_personal_data(docs.where("doc_id = 1")).collect()] == [
+        [m.span() for m in re.finditer(r"\S+", numbers)]]
+    assert [[(s.start, s.end) for s in r.plain] for r in find_secrets(docs.where("doc_id = 2")).collect()] == [
+        [m.span() for m in re.finditer(r"\S+", secrets)]]
+    assert time.monotonic() - start < 90
+
+
+def test_links_match_a_comparison_of_all_pairs(spark):
+    rng = random.Random(6)
+    rows, want = [], set()
+    for doc in range(60):
+        parts = []
+        for kind in ("identifier", "weak_secret", "endpoint"):
+            at = 0
+            for _ in range(rng.randrange(6)):
+                start = at + rng.randrange(120)
+                at = start + rng.randrange(1, 60)
+                parts.append((doc, kind, start, at))
+        rows += parts
+        want |= {p for p in parts for q in parts if (p[1] == "weak_secret") != (q[1] == "weak_secret")
+                 and abs(p[2] - q[2]) <= 50 and (p[3] <= q[2] or q[3] <= p[2])}
+    table = spark.createDataFrame(rows, "doc_id bigint, kind string, start int, end int")
+    assert set(map(tuple, linked_parts(table, 50).collect())) == want
+
+
+def test_a_part_is_no_partner_of_what_it_overlaps(spark):
+    secret = "Zx9Kq2Lm7Pn4Rt6Vw8Yb1"  # made up
+    long = "a" * 90 + "B7" + "c" * 9  # made up; its first capital comes late
+    texts = [f"app_id = {secret}", f"https://video.example/watch?v={secret}", f"app_id = {secret} https://api.example/{secret}",
+             f"{long} and client_id = robot-7"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: len(r.linked) for r in find_secrets(docs).collect()} == {0: 0, 1: 0, 2: 4, 3: 2}
+
+
 def test_weak_parts_are_reported_only_together(spark):
     secret, name, url = "Zx9Kq2Lm7Pn4Rt6Vw8Yb1", "client_id = robot-7", "https://api.example/v1"
     texts = [f"{secret} and {name}", secret, name, f"{name} {url}", f"{url} {secret}",

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 GAP = r"[\x20\x09-\x0D]+"
 
 
+# Matches located together. Spark copies a list whenever it grows, so longer ones are put together from such chunks.
+CHUNK = 200
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 
@@ -36,11 +40,12 @@ def spans(text: Column, kind: str, pattern: str, tail: int = 0) -> Column:
     Array of (kind, start, end, value, before): positions count code points, the
     end is exclusive, ``before`` holds up to ``tail`` characters between the
     previous match and this one.  The pieces between matches and the matches
-    themselves alternate, so positions are running sums of their lengths.
+    themselves alternate, so positions are running sums of their lengths: first within
+    chunks of matches, then with each chunk's own offset.
     """
     empty = (f"array<struct<kind:string,start:int,end:int,value:string,before:string>>")
 
-    def locate(pieces: Column) -> Column:
+    def place(pieces: Column) -> Column:
         zero = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {empty})").alias("found"))
 
         def step(state: Column, piece: Column) -> Column:
@@ -51,12 +56,25 @@ def spans(text: Column, kind: str, pattern: str, tail: int = 0) -> Column:
                            piece["value"].alias("value"), before.alias("before"))
             return F.struct(end.alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
 
-        return F.aggregate(pieces, zero, step, lambda state: state["found"])
+        return F.aggregate(pieces, zero, step)
+
+    def offsets(chunks: Column) -> Column:
+        return F.aggregate(chunks, F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<int>)").alias("starts")), lambda state, chunk: F.struct(
+            (state["at"] + chunk["at"]).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts")), lambda state: state["starts"])
+
+    def moved(chunk: Column) -> Column:
+        return F.transform(chunk["spans"]["found"], lambda s: F.struct(s["kind"].alias("kind"), (s["start"] + chunk["offset"]).alias(
+            "start"), (s["end"] + chunk["offset"]).alias("end"), s["value"].alias("value"), s["before"].alias("before")))
+
+    def locate(pieces: Column) -> Column:
+        chunks = F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(CHUNK)), lambda at: place(F.slice(pieces, at, F.lit(CHUNK))))
+        several = let(chunks, lambda c: F.flatten(F.transform(F.arrays_zip(c.alias("spans"), offsets(c).alias("offset")), moved)))
+        return F.when(F.size(pieces) <= CHUNK, place(pieces)["found"]).otherwise(several)
 
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = let(matches, lambda m: F.arrays_zip(
         F.slice(F.split(text, pattern), F.lit(1), F.size(m)).alias("gap"), m.alias("value")))
-    return F.when(text.rlike(pattern), locate(pieces)).otherwise(F.expr(f"cast(array() as {empty})"))
+    return F.when(text.rlike(pattern), let(pieces, locate)).otherwise(F.expr(f"cast(array() as {empty})"))
 
 
 def written_out(found: Column, order: list[str]) -> Column:

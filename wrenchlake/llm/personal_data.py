@@ -1,6 +1,6 @@
 """Find personal data: fixed patterns, and identifiers known by the company they keep.
 
-The fixed patterns seed a bootstrap.  A context is the word before an identifier
+What the fixed patterns know seeds a bootstrap.  A context is the word before an identifier
 together with the identifier's form (letters, digits and signs, runs shortened).
 Contexts in which most identifiers are known already are trusted, what else they
 hold becomes known, and with it further contexts, for a few rounds.
@@ -24,8 +24,10 @@ PATTERNS = {
 }
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 VALID_IP = rf"^{PART}\.{PART}\.{PART}\.{PART}$"
-# A word with a digit in it; its first digit is looked for once.
-CANDIDATE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+HOLDS_IP = rf"(?<![0-9]){PART}\.{PART}\.{PART}\.{PART}(?![0-9])"
+# What may identify someone: all that the patterns may match, whole, or a word with a digit or an at sign.
+CANDIDATE = "|".join([*(PATTERNS[k] for k in ("email", "phone", "card", "ip")),
+                      r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"])
 KINDS = [*PATTERNS, "context"]
 
 
@@ -48,6 +50,14 @@ def known_patterns(text: Column) -> Column:
     return F.concat(spans(text, "email", PATTERNS["email"]), ip, card, phone)
 
 
+def is_known(value: Column) -> Column:
+    """Whether a candidate is or holds what the patterns find."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    phone = value.startswith("+") & F.length(digits).between(9, 15) & value.rlike(PATTERNS["phone"])
+    card = F.when(F.length(digits).between(12, 19) & value.rlike(PATTERNS["card"]), passes_luhn(digits)).otherwise(False)
+    return value.rlike(PATTERNS["email"]) | value.rlike(HOLDS_IP) | phone | card
+
+
 def trusted_values(uses: DataFrame, rounds: int = 3, support: int = 3, precision: float = 0.6) -> DataFrame:
     """The values of (value, context, known) that trusted contexts reveal.
 
@@ -70,9 +80,9 @@ def trusted_values(uses: DataFrame, rounds: int = 3, support: int = 3, precision
 def find_personal_data(docs: DataFrame, min_length: int = 6) -> DataFrame:
     """Per document: doc_id, ``known`` spans and ``revealed`` spans (kind, start, end).
 
-    Both are empty for a null text.  Candidates are words of ``min_length``
-    characters or more that hold a digit.  A candidate inside a known span counts
-    as known.
+    Both are empty for a null text.  Candidates have ``min_length`` characters or more
+    and are words with a digit or an at sign, or several words that look like a phone
+    or card number.  Rows that repeat a doc_id share what is revealed in them.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = checkpointed(docs.select("doc_id", known_patterns(text).alias("known"),
@@ -80,10 +90,9 @@ def find_personal_data(docs: DataFrame, min_length: int = 6) -> DataFrame:
     place = "transform({0}, s -> struct(s.kind as kind, s.start as start, s.end as end))"
     form = F.expr(r"regexp_replace(regexp_replace(regexp_replace(w.value, '\\p{L}+', 'a'), '[0-9]+', '9'), '(a9|9a)[a9]*', 'x')")
     before = F.lower(F.element_at(F.split(F.rtrim(F.translate("w.before", "\t\n\r\f\x0b", "     ")), " "), -1))
-    uses = found.select("doc_id", "known", F.explode("words").alias("w")).where(
+    uses = found.select("doc_id", F.explode("words").alias("w")).where(
         F.length("w.value") >= min_length).select(
-        "doc_id", "w.start", "w.end", "w.value", F.concat_ws(" ", before, form).alias("context"),
-        F.exists("known", lambda s: (s["start"] < F.col("w.end")) & (s["end"] > F.col("w.start"))).alias("known"))
+        "doc_id", "w.start", "w.end", "w.value", F.concat_ws(" ", before, form).alias("context"), is_known(F.col("w.value")).alias("known"))
     uses = checkpointed(uses)
     revealed = uses.where("not known").join(trusted_values(uses.select("value", "context", "known")), "value", "semi")
     added = revealed.select("doc_id", F.struct(F.lit("context").alias("kind"), "start", "end").alias("s")).distinct(

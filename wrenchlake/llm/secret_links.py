@@ -8,7 +8,7 @@ is a credential pattern of its own is such an identifier, too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wrenchlake.llm.native import spans, written_out
@@ -25,8 +25,8 @@ PLAIN = {
 PARTS = {
     "identifier": (r"(?i:client|app|account|access|user|key)[_-]?(?i:id|name)"
                    r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}+"""),
-    "weak_secret": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[a-z0-9+/_-]{0,64}[A-Z])"
-                    r"(?=[A-Z0-9+/_-]{0,64}[a-z])[A-Za-z0-9+/_-]{20,}+"),
+    "weak_secret": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])"
+                    r"(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}+"),
     "endpoint": r"""(?:https?|ftp|ssh|jdbc|postgres|mysql|amqp|redis)://[^\x20\x09-\x0D"'<>]++""",
 }
 KINDS = [*PLAIN, *PARTS]
@@ -43,22 +43,20 @@ def linked_parts(parts: DataFrame, scope: int = 200) -> DataFrame:
     """Those of (doc_id, kind, start, end) that have a complementary part in scope.
 
     A secret needs an identifier or an endpoint that starts at most ``scope``
-    characters away, and these need a secret.  Texts are cut into stretches of
-    ``scope`` characters: a part in the same stretch is always near enough, and of
-    the neighbouring stretches only the first and last starts matter.  So every
-    part meets three rows, however many parts a text has.
+    characters away, and these need a secret.  Parts that overlap, such as an address
+    and its own query string, don't prove each other.  A part asks at its start for
+    the latest complementary one that has ended, and at its end for the next one that
+    starts, so it costs the same however many parts a text has.
     """
-    secret = (F.col("kind") == "weak_secret").alias("secret")
-    stretch = F.floor(F.col("start") / scope)
-    ends = parts.groupBy("doc_id", secret, stretch.alias("stretch")).agg(
-        F.min("start").alias("first"), F.max("start").alias("last"))
-    offered = ends.select("doc_id", (~F.col("secret")).alias("wanted_by"), "first", "last", F.explode(
-        F.array(*[F.col("stretch") + d for d in (-1, 0, 1)])).alias("near"))
-    seeking = parts.select("doc_id", "kind", "start", "end", secret, stretch.alias("stretch"))
-    close = F.least(F.abs(F.col("start") - F.col("first")), F.abs(F.col("start") - F.col("last"))) <= scope
-    return seeking.alias("p").join(offered.alias("o"), F.expr(
-        "p.doc_id = o.doc_id and p.secret = o.wanted_by and p.stretch = o.near")).where(close).select(
-        "p.doc_id", "kind", "start", "end").distinct()
+    edges = parts.select("doc_id", "kind", "start", "end", (F.col("kind") == "weak_secret").alias("secret"), F.explode(
+        F.array("start", "end")).alias("at")).withColumn("ended", F.col("at") == F.col("end"))
+    up, down = (Window.partitionBy("doc_id").orderBy(o) for o in (F.col("at"), F.col("at").desc()))
+    ended = lambda secret: F.max(F.when(F.col("ended") & (F.col("secret") == secret), F.col("start"))).over(up)
+    begun = lambda secret: F.min(F.when(~F.col("ended") & (F.col("secret") == secret), F.col("start"))).over(down)
+    other = lambda found: F.when(F.col("secret"), found(False)).otherwise(found(True))
+    return edges.withColumns({"before": other(ended), "after": other(begun)}).where(F.when(
+        F.col("ended"), F.col("after") - F.col("start") <= scope).otherwise(F.col("start") - F.col("before") <= scope)).select(
+            "doc_id", "kind", "start", "end").distinct()
 
 
 def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
