@@ -10,7 +10,8 @@ import duckdb
 
 WORKSHOP_TABLES = ["fault_records", "repair_records", "service_records", "fault_batch",
                    "fault_categories", "part_rules", "part_prices", "repair_requests",
-                   "parts_requests", "user_accounts", "account_signups", "account_edits"]
+                   "parts_requests", "user_accounts", "account_signups", "account_edits",
+                   "vehicles", "fault_vehicles", "service_vehicles", "repair_technicians"]
 
 
 def normalize(value):

@@ -228,3 +228,14 @@ def test_a_later_load_leaves_an_earlier_result_alone(spark):
     before = loaded.count()
     jobs.load_workshop_snapshot(spark, f"{data_root()}/sf0.01").collect()
     assert loaded.count() == before
+
+
+def test_comments_reach_tables_that_exist(spark, scratch):
+    name = f"commented_{abs(hash(scratch))}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{scratch}/{name}.db'")
+    spark.sql(f"CREATE TABLE {name}.faults (fault_id string, fault_code string COMMENT 'old', fault_phenomenon string, car_model string, "
+              f"mileage int, fault_time timestamp_ntz) USING parquet LOCATION '{scratch}/{name}.db/faults'")
+    for _ in range(2):
+        C.create_workshop_tables(spark, name, scratch)
+        rows = C.data_dictionary(spark, name).collect()
+        assert len(rows) == 6 + 8 + 6 + 3 and ("faults", 2, "fault_code", "故障数据表", "故障代码") in map(tuple, rows)

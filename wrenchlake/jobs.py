@@ -21,6 +21,8 @@ from wrenchlake.operators import parts as P
 from wrenchlake.operators import patterns as PT
 from wrenchlake.operators import quality as Q
 from wrenchlake.operators import recommend as R
+from wrenchlake.operators import surges as SU
+from wrenchlake.operators import vehicles as V
 from wrenchlake.plans import accounts as PA
 from wrenchlake.plans import catalog as C
 from wrenchlake.plans import ingest as I
@@ -543,3 +545,51 @@ def service_intervals(spark, data_dir):
     out = new_work_dir(spark, "service_intervals")
     IV.negative_intervals(services).write.parquet(f"{out}/negative_intervals")
     return IV.service_intervals(services)
+
+
+# ------------------------------------------------------------------ vehicles
+
+def repeat_faults(spark, data_dir):
+    """Faults that came back on a vehicle within 30 days of a completed repair."""
+    w = _ws(spark, data_dir)
+    return V.repeat_faults(w.faults, w.repairs, w.fault_vehicles)
+
+
+def repair_success_rates(spark, data_dir):
+    """How often each repair item cured each fault code for at least 30 days."""
+    w = _ws(spark, data_dir)
+    return V.repair_success_rates(w.faults, w.repairs, w.fault_vehicles)
+
+
+def vehicle_history(spark, data_dir):
+    """Writes all faults, repairs and services by vehicle, with the owners."""
+    w = _ws(spark, data_dir)
+    path = f"{new_work_dir(spark, 'vehicle_history')}/history"
+    V.vehicle_history(w.faults, w.repairs, w.services, w.vehicles, w.fault_vehicles, w.service_vehicles, w.technicians).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def garage_overview(spark, data_dir):
+    """Mileage, last service, pending repairs and money spent of every vehicle."""
+    w = _ws(spark, data_dir)
+    return V.garage_overview(w.vehicles, w.fault_vehicles, w.service_vehicles, w.faults, w.repairs, w.services)
+
+
+def fault_surges(spark, data_dir):
+    """Monthly faults per car model and code against the three months before."""
+    return SU.fault_surges(_ws(spark, data_dir).faults)
+
+
+def diagnose_symptoms(spark, data_dir):
+    """The fault codes each request's symptom usually means; invalid patterns go to quarantine."""
+    w = _ws(spark, data_dir)
+    found, invalid = M.diagnose_symptoms(w.repair_requests, w.faults)
+    invalid.write.parquet(f"{new_work_dir(spark, 'diagnose_symptoms')}/quarantine")
+    return found
+
+
+def catalog_dictionary(spark, data_dir):
+    """Makes the workshop tables if missing, and lists what the catalog says about their columns."""
+    root = new_work_dir(spark, "catalog_dictionary")
+    C.create_workshop_tables(spark, _database(root), root)
+    return C.data_dictionary(spark, _database(root))

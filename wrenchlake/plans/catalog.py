@@ -12,6 +12,20 @@ from wrenchlake.sources.tables import CATEGORIES, FAULTS, REPAIRS, SERVICES
 CATALOG_TABLES: dict[str, T.StructType] = {
     "faults": FAULTS, "repairs": REPAIRS, "services": SERVICES, "categories": CATEGORIES,
 }
+# What each table and its columns hold, as the catalog describes them.
+COMMENTS: dict[str, tuple[str, dict[str, str]]] = {
+    "faults": ("故障数据表", {
+        "fault_id": "故障ID", "fault_code": "故障代码", "fault_phenomenon": "故障现象", "car_model": "车型",
+        "mileage": "行驶里程(km)", "fault_time": "故障发生时间"}),
+    "services": ("保养数据表", {
+        "maintenance_id": "保养ID", "car_model": "车型", "mileage": "行驶里程(km)", "maintenance_item": "保养项目",
+        "maintenance_time": "保养时间", "last_maintenance_mileage": "上次保养里程(km)"}),
+    "repairs": ("维修记录表", {
+        "maintenance_id": "维修ID", "fault_id": "故障ID", "maintenance_item": "维修项目", "replaced_parts": "更换配件",
+        "maintenance_cost": "维修费用(元)", "maintenance_time": "维修时间"}),
+    "categories": ("故障类型维度表", {
+        "fault_code_prefix": "故障代码前缀", "category_name": "故障类别名称", "description": "类别描述"}),
+}
 # Faults and repairs meet on fault_id in most jobs.  Bucketing both by it with
 # the same bucket count lets Spark join and group them without a shuffle.
 # Services are not bucketed: their only join key, car_model, is heavily skewed
@@ -41,6 +55,27 @@ def create_workshop_tables(spark: SparkSession, database: str, root: str,
                      if name in BUCKET_KEYS and buckets > 0 else "")
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) "
                   f"USING parquet{clustered} LOCATION '{root}/{database}.db/{name}'")
+    comment_tables(spark, database)
+
+
+def comment_tables(spark: SparkSession, database: str) -> None:
+    """Store ``COMMENTS`` in the catalog, also for tables that were made without; those
+    that are there already aren't written again."""
+    for name, (about, columns) in COMMENTS.items():
+        table = f"`{database}`.`{name}`"
+        if spark.catalog.getTable(table).description != about:
+            spark.sql(f"COMMENT ON TABLE {table} IS '{about}'")
+        now = {c.name: c.description for c in spark.catalog.listColumns(table)}
+        for column, text in columns.items():
+            if now[column] != text:
+                spark.sql(f"ALTER TABLE {table} ALTER COLUMN `{column}` COMMENT '{text}'")
+
+
+def data_dictionary(spark: SparkSession, database: str) -> DataFrame:
+    """(table_name, position, column_name, table_comment, column_comment) as the catalog has them."""
+    rows = [(name, place, column.name, spark.catalog.getTable(f"`{database}`.`{name}`").description, column.description)
+            for name in CATALOG_TABLES for place, column in enumerate(spark.catalog.listColumns(f"`{database}`.`{name}`"), 1)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, table_comment string, column_comment string")
 
 
 def bucketing(spark: SparkSession, table: str) -> tuple[list[str], int] | None:
@@ -90,3 +125,10 @@ def table_counts(spark: SparkSession, database: str, names: list[str]) -> DataFr
                    .select(F.lit(name).alias("table_name"), "rows_loaded"))
         out = counted if out is None else out.unionByName(counted)
     return out
+
+
+CATALOG_DICTIONARY_SQL = "SELECT * FROM (VALUES\n" + ",\n".join(
+    f"  ('{name}', {place}, '{field.name}', '{COMMENTS[name][0]}', " + (
+        f"'{COMMENTS[name][1][field.name]}')" if field.name in COMMENTS[name][1] else "NULL)")
+    for name, schema in CATALOG_TABLES.items() for place, field in enumerate(schema, 1)) + (
+    ") AS d(table_name, position, column_name, table_comment, column_comment)")

@@ -40,6 +40,10 @@ SIGNUPS = _schema(("signup_id", L), ("username", S), ("role", S), ("real_name",
                   ("phone", S), ("email", S), ("submitted_at", TS))
 EDITS = _schema(("edit_id", L), ("username", S), ("real_name", S), ("phone", S),
                 ("email", S), ("edited_at", TS))
+VEHICLES = _schema(("vehicle_id", L), ("username", S), ("car_model", S))
+FAULT_VEHICLES = _schema(("fault_id", S), ("vehicle_id", L))
+SERVICE_VEHICLES = _schema(("maintenance_id", S), ("vehicle_id", L))
+TECHNICIANS = _schema(("maintenance_id", S), ("technician", S))
 
 SCHEMAS: dict[str, T.StructType] = {
     "fault_records": FAULTS,
@@ -54,6 +58,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "user_accounts": ACCOUNTS,
     "account_signups": SIGNUPS,
     "account_edits": EDITS,
+    "vehicles": VEHICLES,
+    "fault_vehicles": FAULT_VEHICLES,
+    "service_vehicles": SERVICE_VEHICLES,
+    "repair_technicians": TECHNICIANS,
 }
 
 
@@ -124,6 +132,22 @@ class Workshop:
     def fault_batch(self) -> DataFrame:
         return self.table("fault_batch")
 
+    @property
+    def vehicles(self) -> DataFrame:
+        return self.table("vehicles")
+
+    @property
+    def fault_vehicles(self) -> DataFrame:
+        return self.table("fault_vehicles")
+
+    @property
+    def service_vehicles(self) -> DataFrame:
+        return self.table("service_vehicles")
+
+    @property
+    def technicians(self) -> DataFrame:
+        return self.table("repair_technicians")
+
 
 class CatalogWorkshop(Workshop):
     """The fact tables from the workshop database (bucketed by their join
