@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tests.test_matching import T0, faults, requests
 from wrenchlake.operators import recommend as R
 from wrenchlake.operators.matching import match_requests
@@ -90,3 +92,12 @@ def test_basic_default_row(spark):
     with_default = {r.request_id: r for r in R.repair_recommendations_basic(q, f, rep, default_row=True).collect()}
     assert (with_default[2].maintenance_item, with_default[2].solution_count, with_default[2].avg_cost) == (
         "专业诊断检查", 0, 100.0)
+
+
+def test_stretches_cover_a_range_once(spark):
+    """Every kilometre around a mileage lies in exactly one stretch, and none beyond it."""
+    mileages = [0, 1, 4999, 5000, 12_345, 99_999, 100_000]
+    rows = spark.createDataFrame([(m,) for m in mileages], "m int").select("m", R.stretches_around(F.col("m"), 4999).alias("s")).collect()
+    for r in rows:
+        covered = [km for s in r.s for km in range(s.block * s.width, (s.block + 1) * s.width)]
+        assert sorted(covered) == list(range(r.m - 4999, r.m + 5000)) and len(r.s) < 70

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wrenchlake.functions.numbers import half_up, mean_of_sum
+from wrenchlake.functions.sizing import DIMENSION_ROWS, bounded_broadcast
 from wrenchlake.functions.times import epoch_seconds
 from wrenchlake.session import checkpointed
 from wrenchlake.operators.matching import (
-    MATCH_STRICT_FAULTS_SQL, MATCH_SYMPTOM_FAULTS_SQL, SIMILAR_FAULTS_SQL, Matches, match_requests,
-    match_services)
+    MATCH_STRICT_FAULTS_SQL, MATCH_SYMPTOM_FAULTS_SQL, SERVICE_BAND_KM, SIMILAR_FAULTS_SQL, Matches, match_requests)
 
 # The fixed answer for a request that cannot be matched (missing model,
 # mileage or symptom): a diagnosis check.
@@ -81,17 +81,17 @@ def _merged(solutions: DataFrame, key: str) -> DataFrame:
 def _solutions(matches: Matches, repairs: DataFrame, *, drop_null_keys: bool) -> DataFrame:
     """Per (request, item, parts): merged counts over the matched faults.
 
-    Faults that match by symptom alone are merged per phenomenon and then per
-    symptom; requests receive the finished result of their symptom.
+    Matches that requests share are merged per text and then per group of requests,
+    which receive the finished result of their group.
     """
     per_fault = _repairs_per_solution(repairs, drop_null_keys=drop_null_keys)
-    own = _merged(matches.pairs.select("request_id", "fault_id").join(per_fault, "fault_id"), "request_id")
-    per_phenomenon = _merged(matches.plain.join(per_fault, "fault_id"), "fault_phenomenon")
-    per_symptom = _merged(
-        per_phenomenon.join(matches.phenomena, "fault_phenomenon").drop("fault_phenomenon")
-        .unionByName(matches.mixed.join(per_fault, "fault_id").drop("fault_id")), "symptom")
-    return own.unionByName(matches.sharing.join(per_symptom, "symptom").drop("symptom")).withColumnsRenamed(
-        {"_n": "solution_count", "_first": "first_occurrence"})
+    found = _merged(matches.pairs.join(per_fault, "fault_id"), "request_id")
+    for one in matches.shared:
+        per_text = _merged(one.plain.join(per_fault, "fault_id"), "text")
+        per_group = _merged(per_text.join(one.texts, "text").drop("text").unionByName(
+            one.mixed.join(per_fault, "fault_id").drop("fault_id")), "group")
+        found = found.unionByName(one.requests.join(per_group, "group").drop("group"))
+    return found.withColumnsRenamed({"_n": "solution_count", "_first": "first_occurrence"})
 
 
 def solution_stats(matches: Matches, repairs: DataFrame) -> DataFrame:
@@ -122,16 +122,61 @@ def rank_solutions(stats: DataFrame, k: int = 5) -> DataFrame:
                     "avg_cost", "comprehensive_score"))
 
 
+STRETCHES = (1, 10, 100, 1000)  # kilometres
+
+
+def stretches_around(mileage, reach: int):
+    """The fewest whole stretches that make up ``mileage`` - ``reach`` to ``mileage`` + ``reach``:
+    an array of (width, block), where block n of a width starts at n times it."""
+    low, beyond = mileage - F.lit(reach), mileage + F.lit(reach + 1)
+    blocks = lambda width, start, end: F.transform(
+        F.when(end > start, F.sequence(start, end - 1)).otherwise(F.array().cast("array<bigint>")),
+        lambda n: F.struct(F.lit(width).alias("width"), n.alias("block")))
+    parts = []
+    for width, wider in zip(STRETCHES, (*STRETCHES[1:], None), strict=True):
+        start, end = F.ceil(low / width), F.floor(beyond / width)
+        if wider:  # up to and from where the wider ones lie
+            times = wider // width
+            parts += [blocks(width, start, F.ceil(low / wider) * times), blocks(width, F.floor(beyond / wider) * times, end)]
+        else:
+            parts.append(blocks(width, start, end))
+    return F.concat(*parts)
+
+
+def mileage_stretches(services: DataFrame, k: int) -> DataFrame:
+    """Services added up per car model and stretch of mileage: (car_model, width, block, n,
+    maintenance_item, _first).
+
+    One row per stretch has the number ``n`` of services and no item; up to ``k`` others have
+    the items first used there.  An item among the first k of several stretches together is
+    among the first k of the one it was first used in, so nothing else is needed.
+    """
+    first = F.min(F.struct(F.col("maintenance_time").isNull().alias("t_null"), "maintenance_time", "maintenance_id"))
+    single = services.where(F.col("car_model").isNotNull() & F.col("mileage").isNotNull()).groupBy(
+        "car_model", "mileage", "maintenance_item").agg(F.count("*").alias("n"), first.alias("_first"))
+    place = ["car_model", "width", "block"]
+    items = single.select("*", F.explode(F.array(*map(F.lit, STRETCHES))).alias("width")).groupBy(
+        "car_model", "width", F.floor(F.col("mileage") / F.col("width")).alias("block"), "maintenance_item").agg(
+            F.sum("n").alias("n"), F.min("_first").alias("_first"))
+    order = Window.partitionBy(*place).orderBy("_first")
+    return items.groupBy(*place).agg(F.sum("n").alias("n")).unionByName(
+        items.where(F.col("maintenance_item").isNotNull()).withColumn("_pos", F.row_number().over(order)).where(
+            F.col("_pos") <= k).drop("_pos", "n"), allowMissingColumns=True)
+
+
 def suggest_services(requests: DataFrame, services: DataFrame, k: int = 3) -> DataFrame:
     """Per request: up to k service items from matching services (ordered by
     each item's first service), cost 300 and confidence min(n/5, 1); or the
-    default oil service at 200 and 0.3 when nothing matches."""
-    pairs = match_services(requests, services, ("maintenance_item", "maintenance_time"))
-    counts = pairs.groupBy("request_id").agg(F.count(F.lit(1)).alias("service_count"))
+    default oil service at 200 and 0.3 when nothing matches.
+
+    Requests meet totals per stretch of mileage (``mileage_stretches``), not services."""
+    pairs = (bounded_broadcast(requests.where(F.col("car_model").isNotNull() & F.col("mileage").isNotNull()).select(
+        "request_id", "car_model", F.explode(stretches_around(F.col("mileage"), SERVICE_BAND_KM - 1)).alias("_s"))
+        .select("request_id", "car_model", "_s.*"), 100 * DIMENSION_ROWS)
+        .join(mileage_stretches(services, k), ["car_model", "width", "block"]))
+    counts = pairs.groupBy("request_id").agg(F.sum("n").alias("service_count"))
     first_use = (pairs.where(F.col("maintenance_item").isNotNull())
-                 .groupBy("request_id", "maintenance_item")
-                 .agg(F.min(F.struct(F.col("maintenance_time").isNull().alias("t_null"),
-                                     "maintenance_time", "maintenance_id")).alias("_first")))
+                 .groupBy("request_id", "maintenance_item").agg(F.min("_first").alias("_first")))
     # Only the first k items per request survive the ranking (Spark keeps at
     # most k per request in each task before the shuffle), so the list built
     # afterwards is bounded by k.

@@ -140,25 +140,28 @@ def append_fault_batches(spark: SparkSession, batch: DataFrame, table_path: str,
                          commit_log: str) -> DataFrame:
     """Append the parsed batches to a faults table partitioned by batch_no.
 
-    Batches are written and recorded in ``commit_log`` one after another, in
-    batch order, so a stopped run leaves the first k batches and nothing else
-    that counts.  Each batch replaces its own partition: one that was written but
-    not recorded is written again, not added twice.  Returns the rows of the
-    table; ``late_rows`` finds rows that came under a number already recorded.
+    All new batches are written in one pass over the input and then recorded in
+    ``commit_log`` one after another, in batch order.  Only recorded batches count, so a
+    stopped run leaves the first k batches.  Each batch replaces its own partition: one
+    that was written but not recorded is written again, not added twice.  Returns the
+    rows of the recorded batches; ``late_rows`` finds rows that came under a number
+    already recorded.
     """
     done = _committed_batches(spark, commit_log)
     parsed = parsed_batches(batch)
     numbers = {r.batch_no for r in batch.select("batch_no").distinct().collect()}
-    for number in sorted(numbers - done):
-        (parsed.where(F.col("batch_no") == number)
+    new = sorted(numbers - done)
+    if new:
+        (parsed.where(F.col("batch_no").isin(new))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_no").parquet(table_path))
+    for number in new:
         (spark.range(1).select(F.lit(number).cast("int").alias("batch_no"),
                                F.current_timestamp().alias("committed_at"))
          .write.mode("append").parquet(commit_log))
     if not path_exists(spark, table_path):
         return parsed.limit(0)
-    return spark.read.schema(parsed.schema).parquet(table_path).select(*BATCH_COLUMNS)
+    return spark.read.schema(parsed.schema).parquet(table_path).where(F.col("batch_no").isin(done | numbers)).select(*BATCH_COLUMNS)
 
 
 def late_rows(spark: SparkSession, batch: DataFrame, table_path: str, commit_log: str) -> DataFrame:

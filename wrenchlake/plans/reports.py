@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,10 @@ EXTENDED_SECTIONS = ["fault_category", "fault_reason", "cost_trend", "car_model"
 def _write_sections(spark: SparkSession, sections: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write the sections (into folders that must not exist yet) as
     independent Spark jobs submitted together, so small sections do not leave
-    the cluster idle while another one runs."""
+    the cluster idle while another one runs.
+
+    Every section reads its few columns itself.  The inputs' files were listed when
+    they were opened, so all sections see the same rows, whichever executors are lost."""
     def write(item):
         name, df = item
         df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
@@ -31,33 +33,15 @@ def _write_sections(spark: SparkSession, sections: dict[str, DataFrame], out_dir
     return counts
 
 
-def _pinned(*dfs: DataFrame) -> list[DataFrame]:
-    """Keep the (column-pruned) inputs for the whole report, so every section
-    sees the same rows; spilled to disk where memory is short, recomputed if
-    an executor is lost.  They are materialised before the sections start."""
-    kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in dfs]
-    for df in kept:
-        df.count()
-    return kept
-
-
 def fault_analysis_report(spark: SparkSession, faults: DataFrame, repairs: DataFrame,
                           categories: DataFrame, out_dir: str) -> DataFrame:
     """Write the category, fault reason, cost trend and car model sections."""
-    faults, repairs = _pinned(
-        faults.select("fault_id", "fault_code", "car_model", "mileage"),
-        repairs.select("fault_id", "maintenance_item", "maintenance_cost", "maintenance_time"))
-    try:
-        sections = {
-            "fault_category": A.category_stats(faults, categories),
-            "fault_reason": A.code_stats(faults, repairs, categories),
-            "cost_trend": A.monthly_cost_trend(repairs),
-            "car_model_analysis": A.model_stats(faults, repairs),
-        }
-        return _write_sections(spark, sections, out_dir)
-    finally:
-        faults.unpersist()
-        repairs.unpersist()
+    return _write_sections(spark, {
+        "fault_category": A.category_stats(faults, categories),
+        "fault_reason": A.code_stats(faults, repairs, categories),
+        "cost_trend": A.monthly_cost_trend(repairs),
+        "car_model_analysis": A.model_stats(faults, repairs),
+    }, out_dir)
 
 
 def fault_analysis_report_extended(spark: SparkSession, faults: DataFrame, repairs: DataFrame,
@@ -65,22 +49,12 @@ def fault_analysis_report_extended(spark: SparkSession, faults: DataFrame, repai
                                    out_dir: str) -> DataFrame:
     """Write the extended sections: categories with the catch-all row and
     service links, codes with first symptoms, cost trend, models with services."""
-    faults, repairs, services = _pinned(
-        faults.select("fault_id", "fault_code", "fault_phenomenon", "car_model", "mileage",
-                      "fault_time"),
-        repairs.select("fault_id", "maintenance_cost", "maintenance_time"),
-        services.select("car_model"))
-    try:
-        sections = {
-            "fault_category": A.category_stats_extended(faults, services, categories),
-            "fault_reason": A.code_stats_with_symptom(faults, repairs, categories),
-            "cost_trend": A.monthly_cost_trend(repairs),
-            "car_model": A.model_stats_with_services(faults, repairs, services),
-        }
-        return _write_sections(spark, sections, out_dir)
-    finally:
-        for df in (faults, repairs, services):
-            df.unpersist()
+    return _write_sections(spark, {
+        "fault_category": A.category_stats_extended(faults, services, categories),
+        "fault_reason": A.code_stats_with_symptom(faults, repairs, categories),
+        "cost_trend": A.monthly_cost_trend(repairs),
+        "car_model": A.model_stats_with_services(faults, repairs, services),
+    }, out_dir)
 
 
 def export_json_lines(spark: SparkSession, df: DataFrame, out_dir: str,
