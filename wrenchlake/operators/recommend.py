@@ -143,25 +143,14 @@ def stretches_around(mileage, reach: int):
     return F.concat(*parts)
 
 
-def mileage_stretches(services: DataFrame, k: int) -> DataFrame:
-    """Services added up per car model and stretch of mileage: (car_model, width, block, n,
-    maintenance_item, _first).
-
-    One row per stretch has the number ``n`` of services and no item; up to ``k`` others have
-    the items first used there.  An item among the first k of several stretches together is
-    among the first k of the one it was first used in, so nothing else is needed.
-    """
-    first = F.min(F.struct(F.col("maintenance_time").isNull().alias("t_null"), "maintenance_time", "maintenance_id"))
-    single = services.where(F.col("car_model").isNotNull() & F.col("mileage").isNotNull()).groupBy(
-        "car_model", "mileage", "maintenance_item").agg(F.count("*").alias("n"), first.alias("_first"))
+def mileage_stretches(services: DataFrame, asked: DataFrame) -> DataFrame:
+    """Services added up per item within those stretches of mileage that ``asked`` has:
+    (car_model, width, block, maintenance_item, n, _first), with their number and first use."""
     place = ["car_model", "width", "block"]
-    items = single.select("*", F.explode(F.array(*map(F.lit, STRETCHES))).alias("width")).groupBy(
-        "car_model", "width", F.floor(F.col("mileage") / F.col("width")).alias("block"), "maintenance_item").agg(
-            F.sum("n").alias("n"), F.min("_first").alias("_first"))
-    order = Window.partitionBy(*place).orderBy("_first")
-    return items.groupBy(*place).agg(F.sum("n").alias("n")).unionByName(
-        items.where(F.col("maintenance_item").isNotNull()).withColumn("_pos", F.row_number().over(order)).where(
-            F.col("_pos") <= k).drop("_pos", "n"), allowMissingColumns=True)
+    first = F.min(F.struct(F.col("maintenance_time").isNull().alias("t_null"), "maintenance_time", "maintenance_id"))
+    return services.where(F.col("mileage").isNotNull()).select("*", F.explode(F.array(*map(F.lit, STRETCHES))).alias("width")).withColumn(
+        "block", F.floor(F.col("mileage") / F.col("width"))).join(asked.select(*place).distinct(), place, "left_semi").groupBy(
+            *place, "maintenance_item").agg(F.count("*").alias("n"), first.alias("_first"))
 
 
 def suggest_services(requests: DataFrame, services: DataFrame, k: int = 3) -> DataFrame:
@@ -169,28 +158,23 @@ def suggest_services(requests: DataFrame, services: DataFrame, k: int = 3) -> Da
     each item's first service), cost 300 and confidence min(n/5, 1); or the
     default oil service at 200 and 0.3 when nothing matches.
 
-    Requests meet totals per stretch of mileage (``mileage_stretches``), not services."""
-    pairs = (bounded_broadcast(requests.where(F.col("car_model").isNotNull() & F.col("mileage").isNotNull()).select(
+    Requests meet totals per stretch of mileage, not services, so the work per request
+    depends on how many different items there are, not on how many services."""
+    asked = bounded_broadcast(requests.where(F.col("car_model").isNotNull() & F.col("mileage").isNotNull()).select(
         "request_id", "car_model", F.explode(stretches_around(F.col("mileage"), SERVICE_BAND_KM - 1)).alias("_s"))
         .select("request_id", "car_model", "_s.*"), 100 * DIMENSION_ROWS)
-        .join(mileage_stretches(services, k), ["car_model", "width", "block"]))
-    counts = pairs.groupBy("request_id").agg(F.sum("n").alias("service_count"))
-    first_use = (pairs.where(F.col("maintenance_item").isNotNull())
-                 .groupBy("request_id", "maintenance_item").agg(F.min("_first").alias("_first")))
-    # Only the first k items per request survive the ranking (Spark keeps at
-    # most k per request in each task before the shuffle), so the list built
-    # afterwards is bounded by k.
-    order = Window.partitionBy("request_id").orderBy("_first")
-    items = (first_use.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") <= k)
-             .groupBy("request_id")
-             .agg(F.sort_array(F.collect_list(F.struct("_pos", "maintenance_item"))).alias("_items"))
-             .select("request_id",
-                     F.transform("_items", lambda x: x["maintenance_item"]).alias("_suggested")))
+    used = asked.join(mileage_stretches(services, asked), ["car_model", "width", "block"]).groupBy(
+        "request_id", "maintenance_item").agg(F.sum("n").alias("n"), F.min("_first").alias("_first"))
+    # The list built below holds k items; services without a named item only count.
+    each = Window.partitionBy("request_id")
+    place = F.row_number().over(each.orderBy(F.col("maintenance_item").isNull(), "_first"))
+    items = used.select("request_id", "maintenance_item", F.sum("n").over(each).alias("service_count"), place.alias("_pos")).where(
+        F.col("_pos") <= k).groupBy("request_id").agg(F.first("service_count").alias("service_count"), F.sort_array(F.collect_list(F.when(
+            F.col("maintenance_item").isNotNull(), F.struct("_pos", "maintenance_item")))).alias("_items"))
     n = F.coalesce(F.col("service_count"), F.lit(0))
-    return (requests.select("request_id").join(counts, "request_id", "left")
-            .join(items, "request_id", "left")
+    return (requests.select("request_id").join(items, "request_id", "left")
             .select("request_id", n.cast("bigint").alias("service_count"),
-                    F.when(n > 0, F.coalesce("_suggested", F.array().cast("array<string>")))
+                    F.when(n > 0, F.transform("_items", lambda x: x["maintenance_item"]))
                     .otherwise(F.array(*map(F.lit, DEFAULT_SERVICE_ITEMS))).alias("suggested_items"),
                     F.when(n > 0, F.lit(MATCHED_SERVICE_COST))
                     .otherwise(F.lit(DEFAULT_SERVICE_COST)).alias("estimated_cost"),
