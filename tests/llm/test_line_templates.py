@@ -21,6 +21,15 @@ def test_templates_with_varying_fields(spark):
     assert got[103].n_dropped == 2
 
 
+def test_columns_of_any_name_pass_through(spark):
+    names = ["own", "lines", "dropped", "_lines", "id", "line", "n"]
+    docs = spark.createDataFrame([(i, "the same line of words again", *names) for i in range(12)], ", ".join(
+        ["doc_id bigint", "text string", *[f"{n} string" for n in names]]))
+    got = drop_recurring_lines(docs, columns=docs.columns)
+    assert got.columns == docs.columns and {tuple(r)[2:] for r in got.collect()} == {tuple(names)}
+    assert got.where("text = ''").count() == 11
+
+
 def test_repeats_within_few_documents_stay(spark):
     text = "\n".join(["the same line of words again"] * 50)
     docs = spark.createDataFrame([(i, text) for i in range(9)], "doc_id bigint, text string")

@@ -2,7 +2,9 @@
 
 import random
 
-from wrenchlake.llm.toxicity import rate_toxicity, train
+import numpy as np
+
+from wrenchlake.llm.toxicity import _profile, closeness, rate_toxicity, train
 
 INSULTS = ["glorpy", "snazzle"]
 
@@ -32,6 +34,14 @@ def test_held_out_accuracy(spark):
     assert got[9000] < 0.5 and got[9001] < 0.5
 
 
+def test_insults_written_letter_by_letter():
+    """Made-up insults; the text before ends without a space and must not join in."""
+    texts = ["a mild text i", "g l o r p y", "you g  l o r p y", "g l o r p y!", "he is a b c d e"]
+    offsets = np.cumsum([0, *map(len, texts)])
+    near = closeness(np.frombuffer("".join(texts).encode(), np.uint8), offsets, _profile(["glorpy"]))[:, 0]
+    assert near[0] == near[4] == 0 and near[1] > 0.99 and near[2] > 0.6 and near[3] > 0.8
+
+
 def test_without_labels_all_scores_are_equal_and_low(spark):
     docs = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id bigint, text string")
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")

@@ -84,7 +84,7 @@ def recurring_lines(docs: DataFrame, min_docs: int, min_words: int) -> DataFrame
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 4,
-                         columns: list[str] | None = None) -> DataFrame:
+                         columns: list[str] | None = None, keep_copies_equal: bool = False) -> DataFrame:
     """Per document: doc_id, n_lines, n_dropped, text without its recurring lines.
 
     With ``columns``, the documents' own columns of these names instead.
@@ -93,14 +93,22 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 4
     very line if it has over 50 words, and another one has a smaller doc_id.  A template
     of which only a half of under 20 words is fixed must be in a thousandth of all
     documents, too.  Lines of fewer than ``min_words`` words stay: they recur by chance.  A null text stays null and has no lines.  Rows that repeat a
-    doc_id count as one document and are treated alike.
+    doc_id count as one document and are treated alike; with ``keep_copies_equal``, so
+    do documents with equal texts, which can then still be found as copies.
     """
-    dropped = checkpointed(recurring_lines(docs, min_docs, min_words).groupBy("doc_id").agg(
-        F.collect_set("line").alias("_dropped")))
+    names = columns or ["doc_id", "text"]
+    # The documents' own columns stay apart, whatever they are called.
+    docs = docs.select("doc_id", "text", F.struct(*names).alias("own"))
+    if keep_copies_equal:
+        copies = checkpointed(docs.groupBy(F.md5("text").alias("key")).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where(
+            "n > 1 and key is not null").select("key", "first"))
+        docs = docs.join(bounded_broadcast(copies, TEMPLATES), F.md5("text") == F.col("key"), "left").select(
+            F.coalesce("first", "doc_id").alias("doc_id"), "text", "own")
+    dropped = checkpointed(recurring_lines(docs, min_docs, min_words).groupBy(F.col("doc_id").alias("id")).agg(
+        F.collect_set("line").alias("dropped")))
     kept = F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped"), lambda i: F.get("_lines", i)), "\n")
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept).alias("text")
-    own = columns or ["doc_id", "text"]
-    split = docs.select(*own, F.split("text", "\n").alias("_lines")).join(dropped, "doc_id", "left")
-    counts = [F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines"), F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped")]
-    return split.select(*[text if c == "text" else F.col(c) for c in own], *([] if columns else counts))
+        F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped"), lambda i: F.get("lines", i)), "\n")
+    split = docs.select(F.col("doc_id").alias("id"), "own", F.split("text", "\n").alias("lines")).join(dropped, "id", "left")
+    text = F.when(F.col("dropped").isNull(), F.col("own.text")).otherwise(kept).alias("text")
+    counts = [F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped")]
+    return split.select(*[text if c == "text" else F.col("own")[c].alias(c) for c in names], *([] if columns else counts))

@@ -2,7 +2,8 @@
 
 Two words are alike as far as they share subsequences of three characters, which
 may have gaps: each gap weakens a subsequence by half.  So insults with endings,
-inserted or left-out characters stay close to the plain form.  Words typical of
+inserted or left-out characters stay close to the plain form; letters that stand
+alone are read together first.  Words typical of
 texts labelled toxic serve as landmarks.  A text is described by how close its
 closest word comes to every landmark; the Nystroem map of the landmarks' own
 kernel turns this into features for a linear machine.
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wrenchlake.llm.arrays import text_slices, word_bounds, word_hashes
+from wrenchlake.llm.arrays import SPACE, text_slices, word_bounds, word_hashes
 
 SYMBOLS = 32
 DECAY = 0.5
@@ -71,9 +72,21 @@ def _upper_bound(x, sizes, profile, together):
     return bound.max(0)
 
 
+def _spelled_out(data, offsets):
+    """The bytes of the texts with the spaces between single letters turned into signs, so that
+    a word written letter by letter is one word."""
+    letter = np.concatenate([[False], ~SPACE[data], [False]])
+    before, after = letter[:-2].copy(), letter[2:].copy()
+    before[offsets[:-1][offsets[:-1] < len(data)]] = False  # texts lie side by side
+    after[offsets[1:][offsets[1:] > 0] - 1] = False
+    single = np.concatenate([[False], letter[1:-1] & ~before & ~after, [False]])
+    return np.where(~letter[1:-1] & single[:-2] & single[2:], ord("."), data).astype(np.uint8)
+
+
 def closeness(data: np.ndarray, offsets: np.ndarray, profile: np.ndarray) -> np.ndarray:
     """For every text and landmark: the kernel value of the text's closest word."""
     out = np.zeros((len(offsets) - 1, len(profile)), np.float32)
+    data = _spelled_out(data, offsets)
     starts, lengths = word_bounds(data, offsets)
     if not len(starts) or not len(profile):
         return out
@@ -123,7 +136,7 @@ def _words_once(batches):
 def choose_landmarks(sample: DataFrame, most: int = 96, apart: float = 0.85) -> list[str]:
     """Words that stand in many toxic texts and hardly in others, no two nearly alike."""
     counts = sample.select("text", "toxic").mapInArrow(_words_once, "word string, toxic int").where(
-        "length(word) between 4 and 40").groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
+        "length(word) between 3 and 40").groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
     typical = [r.word for r in counts.where("t >= 3 and t > 5 * c").orderBy(
         F.desc(F.col("t") - 5 * F.col("c")), "word").limit(6 * most).collect()]
     profile, chosen = _profile(typical), []
@@ -197,7 +210,8 @@ def train(docs: DataFrame, labels: DataFrame, max_samples: int = 8000) -> dict:
 def rate_toxicity(docs: DataFrame, model: dict) -> DataFrame:
     """Per document: doc_id and ``score``, the probability that it is toxic.
 
-    A null or blank text gets the score of a text unlike every landmark.
+    A null or blank text gets the score of a text unlike every landmark.  Rows are
+    scored one by one, also those that repeat a doc_id.
     """
     # At most 96 landmarks of 128 KB each.
     shared = docs.sparkSession.sparkContext.broadcast(model)
