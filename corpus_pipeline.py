@@ -33,8 +33,11 @@ def drop_toxic(spark, docs, data_dir):
 
 
 def drop_shared_lines(spark, docs, data_dir):
-    """Lines that many documents share, or long ones that two do, stay in the first only; no document goes."""
-    cleaned = line_templates.drop_recurring_lines(docs, columns=docs.columns)
+    """Lines that many documents share, or long ones that two do, stay in the first only; no document goes.
+
+    Copies of one text keep the same lines, so that the next stage still knows them as copies.
+    """
+    cleaned = line_templates.drop_recurring_lines(docs, columns=docs.columns, keep_copies_equal=True)
     n_chars = {"n_chars": F.length("text").cast("bigint")} if "n_chars" in docs.columns else {}
     return cleaned.select(docs.columns).withColumns(n_chars)
 
