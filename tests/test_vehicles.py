@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from wrenchlake.operators.surges import fault_surges
-from wrenchlake.operators.vehicles import garage_overview, repair_success_rates, repeat_faults, vehicle_history
+from wrenchlake.operators.vehicles import follow_on_faults, garage_overview, repair_success_rates, repeat_faults, vehicle_history
 from wrenchlake.sources.tables import FAULT_VEHICLES, FAULTS, REPAIRS, SERVICE_VEHICLES, SERVICES, TECHNICIANS, VEHICLES
 
 DAY = dt.datetime(2024, 1, 1)
@@ -71,3 +71,12 @@ def test_surges_count_absent_months_as_zero(spark):
     faults = spark.createDataFrame([(f, None, None, "m", None, dt.datetime(2023, m, 3)) for m, f in months] + [("F6", None, None, "m", None, None)], FAULTS)
     assert [tuple(r)[2:] for r in fault_surges(faults).orderBy("year_month").collect()] == [
         ("2023-01", 1, None, None), ("2023-02", 1, None, None), ("2023-05", 2, 1 / 3, 6.0), ("2023-09", 1, 0.0, None)]
+
+
+def test_faults_that_follow_others(spark):
+    """P2 comes exactly 2,160 hours after F1, one hour too late for F0, and at the time of F4."""
+    rows = [("F0", 1, "P1", -1), ("F1", 1, "P1", 0), ("F2", 1, "P2", 2160), ("F4", 1, "P3", 2160), ("F5", 2, "P1", 0), ("F5", 2, "P2", 5)]
+    faults, _, links = tables(spark, rows + rows[:2], [("M1", "F1", 1, "a")])
+    found = {(r.fault_code, r.next_code): (r.followed_count, r.share, r.usual_share) for r in follow_on_faults(faults, links).collect()}
+    assert found == {("P1", "P2"): (1, 1 / 3, 1 / 4), ("P1", "P3"): (1, 1 / 3, 1 / 5)}
+    assert follow_on_faults(faults.limit(0), links).count() == 0

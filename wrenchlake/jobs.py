@@ -555,6 +555,12 @@ def repeat_faults(spark, data_dir):
     return V.repeat_faults(w.faults, w.repairs, w.fault_vehicles)
 
 
+def follow_on_faults(spark, data_dir):
+    """Which fault codes tend to follow which on the same vehicle."""
+    w = _ws(spark, data_dir)
+    return V.follow_on_faults(w.faults, w.fault_vehicles)
+
+
 def repair_success_rates(spark, data_dir):
     """How often each repair item cured each fault code for at least 30 days."""
     w = _ws(spark, data_dir)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # A fault that comes back within this time after a repair wasn't cured by it.
 RETURN = "INTERVAL 720 HOURS"
+# Faults this long after another may have the same root.
+FOLLOW = "INTERVAL 2160 HOURS"
 FAULT_KEY = ["vehicle_id", "car_model", "fault_code"]
 
 
@@ -94,6 +96,33 @@ def repair_success_rates(faults: DataFrame, repairs: DataFrame, fault_vehicles:
         "success_rate", 1 - F.col("failed_repairs") / F.col("completed_repairs"))
 
 
+def follow_on_faults(faults: DataFrame, fault_vehicles: DataFrame) -> DataFrame:
+    """How often each fault code is followed by another on the same vehicle within 90 days.
+
+    ``share`` of the faults with ``fault_code`` are followed by ``next_code``; ``lift``
+    compares it with the faults of all codes but ``next_code``.  For every fault, the
+    nearest later one is looked up per code that its vehicle ever showed, so a vehicle
+    with many faults costs faults times codes and is spread over its codes.
+    """
+    rows = faults.select("fault_id", "fault_code", "fault_time").dropna().distinct()
+    found = _of_vehicle(rows, fault_vehicles, "fault_id").select(
+        "vehicle_id", "fault_code", F.col("fault_id").alias("id"), F.col("fault_time").alias("at"))
+    codes = found.select("vehicle_id", F.col("fault_code").alias("next_code")).distinct()
+    seekers = found.join(codes, "vehicle_id").where("fault_code != next_code").select(
+        "vehicle_id", "next_code", "id", "at", F.struct("fault_code").alias("row"))
+    offers = found.select("vehicle_id", F.col("fault_code").alias("next_code"), "id", "at", F.lit(0).alias("row"))
+    followed = nearest_of_others(seekers, offers, ["vehicle_id", "next_code"], forward=True).where(
+        F.col("met.at") <= F.col("at") + F.expr(FOLLOW)).groupBy(F.col("row.fault_code").alias("fault_code"), "next_code").agg(
+        F.count("*").alias("followed_count"))
+    totals = found.groupBy("fault_code").agg(F.count("*").alias("n")).withColumn("of_all", F.sum("n").over(Window.partitionBy(F.lit(0))))
+    usual = followed.groupBy("next_code").agg(F.sum("followed_count").alias("followed")).join(
+        totals.withColumnRenamed("fault_code", "next_code"), "next_code").select(
+        "next_code", (F.col("followed") / (F.col("of_all") - F.col("n"))).alias("usual_share"))
+    return followed.join(totals.select("fault_code", "n"), "fault_code").join(usual, "next_code").select(
+        "fault_code", "next_code", "followed_count", (F.col("followed_count") / F.col("n")).alias("share"), "usual_share").withColumn(
+        "lift", F.col("share") / F.col("usual_share"))
+
+
 # ------------------------------------------------------------- vehicle records
 
 def vehicle_history(faults: DataFrame, repairs: DataFrame, services: DataFrame, vehicles: DataFrame,
@@ -166,6 +195,15 @@ FROM (SELECT DISTINCT p.fault_code, r.maintenance_id, r.maintenance_item,
       FROM completed r JOIN keyed p ON r.fault_id = p.fault_id
       WHERE r.maintenance_time <= (SELECT max(fault_time) - INTERVAL 720 HOURS FROM fault_records))
 GROUP BY 1, 2"""
+FOLLOW_ON_FAULTS_SQL = """
+WITH f AS (SELECT DISTINCT fault_id, fault_code, fault_time, vehicle_id FROM fault_records JOIN fault_vehicles USING (fault_id)
+           WHERE fault_code IS NOT NULL AND fault_time IS NOT NULL AND vehicle_id IS NOT NULL),
+p AS (SELECT fault_code, next_code, count(*) AS n FROM (
+        SELECT DISTINCT a.*, b.fault_code AS next_code FROM f a JOIN f b ON a.vehicle_id = b.vehicle_id AND a.fault_id <> b.fault_id
+        AND a.fault_code <> b.fault_code AND b.fault_time > a.fault_time AND b.fault_time <= a.fault_time + INTERVAL 2160 HOURS) GROUP BY 1, 2),
+shares AS (SELECT fault_code, next_code, n AS followed_count, n / (SELECT count(*) FROM f WHERE f.fault_code = p.fault_code) AS share,
+                  sum(n) OVER (PARTITION BY next_code) / (SELECT count(*) FROM f WHERE f.fault_code <> p.next_code) AS usual_share FROM p)
+SELECT *, share / usual_share AS lift FROM shares"""
 VEHICLE_HISTORY_SQL = """
 SELECT e.vehicle_id, v.username, record_type, record_id, event_time, mileage, description, cost, status, workshop, technician FROM (
   SELECT vehicle_id, 'fault' AS record_type, fault_id AS record_id, fault_time AS event_time, mileage, fault_phenomenon AS description,
