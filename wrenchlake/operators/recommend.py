@@ -85,7 +85,7 @@ def _solutions(matches: Matches, repairs: DataFrame, *, drop_null_keys: bool) ->
     which receive the finished result of their group.
     """
     per_fault = _repairs_per_solution(repairs, drop_null_keys=drop_null_keys)
-    found = _merged(matches.pairs.join(per_fault, "fault_id"), "request_id")
+    found = _merged(matches.near_repairs(per_fault), "request_id")
     for one in matches.shared:
         per_text = _merged(one.plain.join(per_fault, "fault_id"), "text")
         per_group = _merged(per_text.join(one.texts, "text").drop("text").unionByName(
