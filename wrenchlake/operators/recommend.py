@@ -2,7 +2,7 @@
 
 Every function takes the request table and answers all rows in one plan:
 matched faults come from :mod:`wrenchlake.operators.matching`, their repairs
-are combined per (fault, solution) before the join, and per-request top-k
+are added up where all matches of a request lie together, and per-request top-k
 lists are windows over one request's solutions, never over the fault table.
 """
 
@@ -53,45 +53,30 @@ SELECT request_id, p IS NULL AS is_valid, p AS problem FROM (
   FROM repair_requests)"""
 
 
-def _repairs_per_solution(repairs: DataFrame, *, drop_null_keys: bool) -> DataFrame:
-    """Repairs combined per (fault, item, parts) before meeting the matches."""
-    rows = repairs
-    if drop_null_keys:
-        rows = rows.where(F.col("maintenance_item").isNotNull() & F.col("replaced_parts").isNotNull())
-    return (rows.groupBy("fault_id", "maintenance_item", "replaced_parts")
-            .agg(F.count(F.lit(1)).alias("_n"),
-                 F.sum("maintenance_cost").alias("_cost_sum"),
-                 F.count("maintenance_cost").alias("_cost_n"),
-                 F.min("maintenance_cost").alias("_cost_min"),
-                 F.max("maintenance_cost").alias("_cost_max"),
-                 F.min("maintenance_time").alias("_first"),
-                 F.sum(epoch_seconds(F.col("maintenance_time"))).alias("_time_sum"),
-                 F.count("maintenance_time").alias("_time_n")))
-
-
-def _merged(solutions: DataFrame, key: str) -> DataFrame:
-    """Combined repairs merged per (``key``, item, parts)."""
-    return solutions.groupBy(key, "maintenance_item", "replaced_parts").agg(
-        F.sum("_n").alias("_n"), F.sum("_cost_sum").alias("_cost_sum"), F.sum("_cost_n").alias("_cost_n"),
-        F.min("_cost_min").alias("_cost_min"), F.max("_cost_max").alias("_cost_max"),
-        F.min("_first").alias("_first"),
-        F.sum("_time_sum").alias("_time_sum"), F.sum("_time_n").alias("_time_n"))
+def _totals(repairs: DataFrame, *keys: str) -> DataFrame:
+    """``repairs`` added up per (``keys``, item, parts)."""
+    return repairs.groupBy(*keys, "maintenance_item", "replaced_parts").agg(
+        F.count(F.lit(1)).alias("solution_count"),
+        F.sum("maintenance_cost").alias("_cost_sum"), F.count("maintenance_cost").alias("_cost_n"),
+        F.min("maintenance_cost").alias("_cost_min"), F.max("maintenance_cost").alias("_cost_max"),
+        F.min("maintenance_time").alias("first_occurrence"),
+        F.sum(epoch_seconds(F.col("maintenance_time"))).alias("_time_sum"), F.count("maintenance_time").alias("_time_n"))
 
 
 def _solutions(matches: Matches, repairs: DataFrame, *, drop_null_keys: bool) -> DataFrame:
-    """Per (request, item, parts): merged counts over the matched faults.
+    """Per (request, item, parts): the repairs of the matched faults, added up.
 
-    Matches that requests share are merged per text and then per group of requests,
-    which receive the finished result of their group.
+    Matches that requests share are added up per group of requests, which receive the
+    finished result of their group.
     """
-    per_fault = _repairs_per_solution(repairs, drop_null_keys=drop_null_keys)
-    found = _merged(matches.near_repairs(per_fault), "request_id")
+    rows = repairs.select("fault_id", "maintenance_item", "replaced_parts", "maintenance_cost", "maintenance_time")
+    if drop_null_keys:
+        rows = rows.dropna(subset=["maintenance_item", "replaced_parts"])
+    found = _totals(matches.near_repairs(rows), "request_id")
     for one in matches.shared:
-        per_text = _merged(one.plain.join(per_fault, "fault_id"), "text")
-        per_group = _merged(per_text.join(one.texts, "text").drop("text").unionByName(
-            one.mixed.join(per_fault, "fault_id").drop("fault_id")), "group")
-        found = found.unionByName(one.requests.join(per_group, "group").drop("group"))
-    return found.withColumnsRenamed({"_n": "solution_count", "_first": "first_occurrence"})
+        per_group = _totals(one.of_groups(matches.texts, rows).drop("fault_id"), *one.keys)
+        found = found.unionByName(one.requests.join(per_group, one.keys).drop(*one.keys))
+    return found
 
 
 def solution_stats(matches: Matches, repairs: DataFrame) -> DataFrame:
