@@ -74,7 +74,7 @@ def _solutions(matches: Matches, repairs: DataFrame, *, drop_null_keys: bool) ->
         rows = rows.dropna(subset=["maintenance_item", "replaced_parts"])
     found = _totals(matches.near_repairs(rows), "request_id")
     for one in matches.shared:
-        per_group = _totals(one.of_groups(matches.texts, rows).drop("fault_id"), *one.keys)
+        per_group = _totals(one.of_groups(rows).drop("fault_id"), *one.keys)
         found = found.unionByName(one.requests.join(per_group, one.keys).drop(*one.keys))
     return found
 
