@@ -7,7 +7,10 @@ import random
 import re
 import time
 
-from wrenchlake.llm.personal_data import find_personal_data
+from pyspark.sql import functions as F
+
+from wrenchlake.llm.native import spans
+from wrenchlake.llm.personal_data import CANDIDATE, DIGITS, PATTERNS, find_personal_data
 from wrenchlake.llm.secret_links import find_secrets, linked_parts
 
 
@@ -56,6 +59,15 @@ def test_known_personal_data(spark):
         assert got[i] == by_hand(t, PERSONAL), t
 
 
+def test_passing_over_words_without_marks_changes_no_span(spark):
+    blanks = ["\t", "\x0b", "\r\n", "\x85", "\u00a0", "\u3000", "漢字", "word", "two words "]
+    texts = [None, "", " ", "a" * 50000, "漢" * 50000 + "@", " " * 50000, " @" * 20000] + noise(PIECES + blanks, 3000, 3)
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    for pattern, marks in ((PATTERNS["email"], "@"), (CANDIDATE, DIGITS + "@")):
+        both = [spans(F.col("text"), "x", pattern, 60, m) for m in ("", marks)]
+        assert docs.where(~both[0].eqNullSafe(both[1])).count() == 0
+
+
 def test_plain_secrets(spark):
     texts = [None, "", "secret: token: abcdefgh", "f" * 50000] + noise(KEYS, 1500, 2)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")

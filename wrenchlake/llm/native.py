@@ -34,7 +34,7 @@ def unit_interval(*keys: Column) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(1 << 52)) / F.lit(float(1 << 52))
 
 
-def spans(text: Column, kind: str, pattern: str, tail: int = 0) -> Column:
+def spans(text: Column, kind: str, pattern: str, tail: int = 0, marks: str = "") -> Column:
     """Leftmost non-overlapping matches of ``pattern`` with their positions.
 
     Array of (kind, start, end, value, before): positions count code points, the
@@ -42,6 +42,9 @@ def spans(text: Column, kind: str, pattern: str, tail: int = 0) -> Column:
     previous match and this one.  The pieces between matches and the matches
     themselves alternate, so positions are running sums of their lengths: first within
     chunks of matches, then with each chunk's own offset.
+
+    ``marks`` are characters of which every word in which a match starts has one.  Texts
+    without them are not searched, and in others one step leads to the next word with a mark.
     """
     empty = (f"array<struct<kind:string,start:int,end:int,value:string,before:string>>")
 
@@ -71,6 +74,13 @@ def spans(text: Column, kind: str, pattern: str, tail: int = 0) -> Column:
         several = let(chunks, lambda c: F.flatten(F.transform(F.arrays_zip(c.alias("spans"), offsets(c).alias("offset")), moved)))
         return F.when(F.size(pieces) <= CHUNK, place(pieces)["found"]).otherwise(several)
 
+    if marks:
+        # What lies before a match, and the match itself; at the end of the text, nothing.
+        unmarked = rf"(?<!\S)(?>[^{marks}]+(?:(?<=\s)|\z))"  # whole words
+        each = F.lit(rf"\G((?:{unmarked}|(?!{pattern})(?s:.))*+)({pattern}|\z)")
+        gap, value = (F.regexp_extract_all(text, each, F.lit(group)) for group in (1, 2))
+        pieces = F.filter(F.arrays_zip(gap.alias("gap"), value.alias("value")), lambda p: p["value"] != "")
+        return F.when(text.rlike(f"[{marks}]"), let(pieces, locate)).otherwise(F.expr(f"cast(array() as {empty})"))
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = let(matches, lambda m: F.arrays_zip(
         F.slice(F.split(text, pattern), F.lit(1), F.size(m)).alias("gap"), m.alias("value")))

@@ -18,7 +18,7 @@ from wrenchlake.session import checkpointed
 # together with possessive repeats this keeps long runs from being searched again and again.
 PATTERNS = {
     "email": (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
-    "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"(?=[0-9])(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9]){11,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
@@ -28,6 +28,7 @@ HOLDS_IP = rf"(?<![0-9]){PART}\.{PART}\.{PART}\.{PART}(?![0-9])"
 # What may identify someone: all that the patterns may match, whole, or a word with a digit or an at sign.
 CANDIDATE = "|".join([*(PATTERNS[k] for k in ("email", "phone", "card", "ip")),
                       r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"])
+DIGITS = "0123456789"
 KINDS = [*PATTERNS, "context"]
 
 
@@ -47,7 +48,7 @@ def known_patterns(text: Column) -> Column:
         12, 19) & passes_luhn(digits(s)))
     ip = F.filter(spans(text, "ip", PATTERNS["ip"]), lambda s: s["value"].rlike(VALID_IP))
     phone = F.filter(spans(text, "phone", PATTERNS["phone"]), lambda s: F.length(digits(s)).between(9, 15))
-    return F.concat(spans(text, "email", PATTERNS["email"]), ip, card, phone)
+    return F.concat(spans(text, "email", PATTERNS["email"], marks="@"), ip, card, phone)
 
 
 def is_known(value: Column) -> Column:
@@ -86,7 +87,7 @@ def find_personal_data(docs: DataFrame, min_length: int = 6) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = checkpointed(docs.select("doc_id", known_patterns(text).alias("known"),
-                                     spans(text, "context", CANDIDATE, tail=60).alias("words")))
+                                     spans(text, "context", CANDIDATE, tail=60, marks=DIGITS + "@").alias("words")))
     place = "transform({0}, s -> struct(s.kind as kind, s.start as start, s.end as end))"
     form = F.expr(r"regexp_replace(regexp_replace(regexp_replace(w.value, '\\p{L}+', 'a'), '[0-9]+', '9'), '(a9|9a)[a9]*', 'x')")
     before = F.lower(F.element_at(F.split(F.rtrim(F.translate("w.before", "\t\n\r\f\x0b", "     ")), " "), -1))
